@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.operators.ordered import DEFAULT_POLICY, Running, SkewPolicy, with_previous, with_running
+from thermoflow.operators.ordered import (
+    DEFAULT_POLICY,
+    Running,
+    SkewPolicy,
+    hot_keys,
+    with_previous,
+    with_running,
+)
 
 # Java's Double.MIN_VALUE: the smallest positive double, the initial "last
 # temperature" of the rising alert.
@@ -17,19 +24,19 @@ SMALLEST_POSITIVE_DOUBLE = 4.9e-324
 
 
 def jump_alerts(readings: DataFrame, threshold: float = 10.0,
-                policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+                policy: SkewPolicy = DEFAULT_POLICY, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per reading whose temperature differs from the sensor's previous
     valid reading (in ``seq`` order) by at least ``threshold``.
 
     Input: valid readings (``seq``, ``id``, ``ts``, ``temp``). A first reading
     never alerts; the previous value always advances. Columns: seq, id,
-    previous, current.
+    previous, current, then the ``extra`` input columns.
     """
-    with_prev = with_previous(readings.select("seq", "id", "temp"), "id", ["seq"], "temp", 1,
+    with_prev = with_previous(readings.select("seq", "id", "temp", *extra), "id", ["seq"], "temp", 1,
                               out="_prev", policy=policy)
     prev = F.try_element_at(F.col("_prev"), F.lit(1))
     return (with_prev.where(F.abs(F.col("temp") - prev) >= threshold)
-            .select("seq", "id", prev.alias("previous"), F.col("temp").alias("current")))
+            .select("seq", "id", prev.alias("previous"), F.col("temp").alias("current"), *extra))
 
 
 def rising_alerts(readings: DataFrame, interval: int = 10,
@@ -51,7 +58,8 @@ def rising_alerts(readings: DataFrame, interval: int = 10,
     armed_at, fired_at.
     """
     base = readings.select("seq", "id", "ts", "temp")
-    with_prev = with_previous(base, "id", ["seq"], "temp", 1, out="_prev", policy=policy)
+    cut = [] if policy.hot_rows is None else hot_keys(base, "id", policy)
+    with_prev = with_previous(base, "id", ["seq"], "temp", 1, out="_prev", policy=policy, cut=cut)
     last = F.coalesce(F.try_element_at(F.col("_prev"), F.lit(1)), F.lit(initial_last))
     flagged = (with_prev
                .withColumn("rise", F.col("temp") > last)
@@ -60,7 +68,7 @@ def rising_alerts(readings: DataFrame, interval: int = 10,
                .drop("_prev"))
     numbered = with_running(flagged, "id", ["seq"],
                             [Running("_falls_before", "sum", "_fall_n", inclusive=False)],
-                            policy=policy)
+                            policy=policy, cut=cut)
     runs = (numbered
             .withColumn("run", F.coalesce(F.col("_falls_before"), F.lit(0)))
             .groupBy("id", "run")

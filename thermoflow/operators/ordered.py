@@ -80,15 +80,19 @@ def hot_keys(df: DataFrame, key: str, policy: SkewPolicy) -> list | None:
     return [r[0] for r in rows]
 
 
-def assign_buckets(df: DataFrame, key: str, bucket_fn: BucketFn,
-                   policy: SkewPolicy) -> tuple[DataFrame, bool]:
-    """Add the bucket columns; returns (frame, whether any key was cut)."""
-    if policy.hot_rows is None:
-        cut = []
-    else:
-        cut = hot_keys(df, key, policy)
+DETECT = "detect"
+
+
+def assign_buckets(df: DataFrame, key: str, bucket_fn: BucketFn, policy: SkewPolicy,
+                   cut: list | None | str = DETECT) -> tuple[DataFrame, bool]:
+    """Add the bucket columns for hot keys; returns (frame, whether any key was
+    cut). ``cut`` is a hot-key list from ``hot_keys`` (``None``: cut every key);
+    by default it is detected here. When nothing is cut the frame is returned
+    unchanged, so windows partition by the key alone."""
+    if cut == DETECT:
+        cut = [] if policy.hot_rows is None else hot_keys(df, key, policy)
     if cut == []:
-        return df.withColumn("_b0", F.lit(0).cast("bigint")).withColumn("_b1", F.lit(0).cast("bigint")), False
+        return df, False
     b0, b1 = bucket_fn(policy.width)
     if cut is None:
         return df.withColumn("_b0", b0).withColumn("_b1", b1), True
@@ -104,7 +108,8 @@ def _drop_buckets(df: DataFrame) -> DataFrame:
 
 def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str, k: int,
                   out: str = "prev", bucket_fn: BucketFn | None = None,
-                  policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+                  policy: SkewPolicy = DEFAULT_POLICY,
+                  cut: list | None | str = DETECT) -> DataFrame:
     """Add ``out``: the ``value`` of up to ``k`` rows directly before each row
     of the same key in ``order``, oldest first (empty for a key's first row).
 
@@ -112,14 +117,15 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str, k:
     column, divided by the bucket width).
     """
     bucket_fn = bucket_fn or seq_buckets(order[0])
-    df, was_cut = assign_buckets(df, key, bucket_fn, policy)
-    w = Window.partitionBy(key, *BUCKET_COLS).orderBy(*order)
+    df, was_cut = assign_buckets(df, key, bucket_fn, policy, cut)
     if not was_cut:
-        # Only lags of existing rows are non-null markers; wrap values so a null
-        # value is kept while a missing row is dropped.
-        wrapped = [F.lag(F.struct(F.col(value).alias("v")), j).over(w) for j in range(k, 0, -1)]
+        # Lags of rows that exist are non-null structs; wrapping the value keeps
+        # a null value while a missing row is dropped.
+        w1 = Window.partitionBy(key).orderBy(*order)
+        wrapped = [F.lag(F.struct(F.col(value).alias("v")), j).over(w1) for j in range(k, 0, -1)]
         prev = F.transform(F.array_compact(F.array(*wrapped)), lambda s: s["v"])
-        return _drop_buckets(df.withColumn(out, prev))
+        return df.withColumn(out, prev)
+    w = Window.partitionBy(key, *BUCKET_COLS).orderBy(*order)
 
     local = (df.withColumn("_rn", F.row_number().over(w))
                .withColumn("_bn", F.count(F.lit(1)).over(w.rowsBetween(_UNBOUNDED, _UNBOUNDED_AFTER))))
@@ -188,17 +194,21 @@ def _combine(r: Running, local: Column, carry: Column) -> Column:
 
 def with_running(df: DataFrame, key: str, order: Sequence[str], aggs: Sequence[Running],
                  bucket_fn: BucketFn | None = None,
-                 policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+                 policy: SkewPolicy = DEFAULT_POLICY,
+                 cut: list | None | str = DETECT) -> DataFrame:
     """Add running aggregates per key in ``order`` (count, sum or max, with or
     without the current row). Exact whatever the bucket cut."""
     bucket_fn = bucket_fn or seq_buckets(order[0])
-    df, was_cut = assign_buckets(df, key, bucket_fn, policy)
+    df, was_cut = assign_buckets(df, key, bucket_fn, policy, cut)
+    if not was_cut:
+        w1 = Window.partitionBy(key).orderBy(*order)
+        for r in aggs:
+            df = df.withColumn(r.out, _local_running(r, w1))
+        return df
     w = Window.partitionBy(key, *BUCKET_COLS).orderBy(*order)
     out = df
     for r in aggs:
-        out = out.withColumn(r.out if not was_cut else f"_loc_{r.out}", _local_running(r, w))
-    if not was_cut:
-        return _drop_buckets(out)
+        out = out.withColumn(f"_loc_{r.out}", _local_running(r, w))
     totals = df.groupBy(key, *BUCKET_COLS).agg(*[_bucket_total(r).alias(f"_tot_{r.out}") for r in aggs])
     wb = Window.partitionBy(key).orderBy(*BUCKET_COLS).rowsBetween(_UNBOUNDED, -1)
     carry_cols = []
