@@ -21,11 +21,11 @@ def parse_long(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
 
-def parse_double(text: Column) -> Column:
-    """Finite double from strict decimal text (see ``DECIMAL_PATTERN``); null
-    for NaN, infinities, empty or other text and for overflow to infinity."""
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value)
+def parse_decimal(text: Column) -> Column:
+    """Double from strict decimal text (see ``DECIMAL_PATTERN``); null for
+    NaN, infinity words, empty or other text. A decimal too large for a double
+    gives infinity: test with ``abs(x) < inf`` where only finite values count."""
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
 def java_trim(text: Column) -> Column:

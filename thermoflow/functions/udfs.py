@@ -18,30 +18,18 @@ from pyspark.sql import types as T
 
 from thermoflow.workers import ship_by_value
 
-# Java String.hashCode as an unsigned value in [0, 2^32): h = 31*h + u over the
-# UTF-16 code units u of s.
-STRING_HASH_SQL = r"""
-CREATE OR REPLACE TEMPORARY FUNCTION string_hash_unsigned(s STRING)
-RETURNS BIGINT
-RETURN CASE WHEN s = '' THEN 0L ELSE aggregate(
-  transform(sequence(0, CAST(length(hex(encode(s, 'UTF-16BE'))) / 4 AS INT) - 1),
-            i -> CAST(conv(substring(hex(encode(s, 'UTF-16BE')), i * 4 + 1, 4), 16, 10) AS BIGINT)),
-  0L, (acc, u) -> pmod(acc * 31 + u, 4294967296L)) END
-"""
-
-# Reinterpret a value in [0, 2^32) as a signed 32-bit int.
-WRAP_INT32_SQL = r"""
-CREATE OR REPLACE TEMPORARY FUNCTION wrap_int32(x BIGINT)
-RETURNS INT
-RETURN CAST(CASE WHEN x >= 2147483648L THEN x - 4294967296L ELSE x END AS INT)
-"""
-
-# The parameterised hash: hashCode(s) * factor, wrapped to a signed int.
+# The parameterised hash: Java's String.hashCode of s (computed by the JVM via
+# reflect) times factor, wrapped to a signed 32-bit int. Null stays null.
 ID_HASH_SQL = r"""
 CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING, factor INT)
 RETURNS INT
-RETURN wrap_int32(CAST(pmod(CAST(string_hash_unsigned(s) AS DECIMAL(38, 0))
-                            * CAST(factor AS DECIMAL(38, 0)), 4294967296) AS BIGINT))
+RETURN CASE WHEN s IS NULL THEN NULL ELSE CAST(
+  CASE WHEN pmod(CAST(reflect('java.util.Objects', 'hashCode', s) AS INT) * CAST(factor AS BIGINT), 4294967296L)
+            >= 2147483648L
+       THEN pmod(CAST(reflect('java.util.Objects', 'hashCode', s) AS INT) * CAST(factor AS BIGINT), 4294967296L)
+            - 4294967296L
+       ELSE pmod(CAST(reflect('java.util.Objects', 'hashCode', s) AS INT) * CAST(factor AS BIGINT), 4294967296L)
+  END AS INT) END
 """
 
 # Table function: the pieces of s split at every literal sep, with 1-based
@@ -61,8 +49,6 @@ FROM (SELECT posexplode(
 
 def register_id_hash(spark: SparkSession, name: str = "id_hash") -> str:
     """Register ``name(s, factor)`` for SQL; returns the name."""
-    spark.sql(STRING_HASH_SQL)
-    spark.sql(WRAP_INT32_SQL)
     spark.sql(ID_HASH_SQL.format(name=name))
     return name
 

@@ -10,21 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.functions.numbers import java_trim, parse_double, parse_long
+from thermoflow.functions.numbers import java_trim, parse_decimal, parse_long
 
 # Quarantine reasons, in the order the checks run.
 REASONS = ("null_value", "too_few_fields", "empty_id", "bad_ts", "bad_temp")
 
-# At least three fields once empty fields at the end are dropped: the text after
-# the second comma holds a character other than a comma.
-_THREE_FIELDS = r"(?s)^[^,]*,[^,]*,.*[^,]"
-
-
-def _fields(value: Column) -> tuple[Column, Column, Column]:
-    parts = F.split(value, ",", 4)
-    return (F.get(parts, 0), F.get(parts, 1), F.get(parts, 2))
-
-
 def with_parsed_reading(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``id``, ``ts``, ``temp`` and ``reason`` (null when the value parses).
 
@@ -33,23 +23,34 @@ def with_parsed_reading(messages: DataFrame, value_col: str = "value") -> DataFr
     id (field 1) is not empty and kept as is; the time (field 2) is an optionally
     signed run of ASCII digits that fits 64 bits; the temperature (field 3),
     trimmed of characters at or below U+0020, is a finite decimal number.
+
+    Each step is its own column, referenced by name afterwards, so every split,
+    pattern match and cast runs once per row.
     """
     value = F.col(value_col)
-    f_id, f_ts, f_temp = _fields(value)
-    # The third field ends at the third comma; split with a limit of 4 keeps
-    # the rest of the line in the fourth piece.
-    ts = parse_long(f_ts)
-    temp = parse_double(java_trim(f_temp))
+    # A limit of 4 keeps the rest of the line (fields 4 and on) in one piece.
+    step1 = messages.withColumn("_parts", F.split(value, ",", 4))
+    parts = F.col("_parts")
+    rest = F.get(parts, 3)
+    step2 = (step1
+             .withColumn("_f_id", F.get(parts, 0))
+             .withColumn("_three", (F.size(parts) >= 3)
+                         & ((F.get(parts, 2) != "") | (rest.isNotNull() & rest.rlike("[^,]"))))
+             .withColumn("_ts", parse_long(F.get(parts, 1)))
+             .withColumn("_temp_raw", parse_decimal(java_trim(F.get(parts, 2)))))
+    temp_raw = F.col("_temp_raw")
+    step3 = step2.withColumn("_temp", F.when(F.abs(temp_raw) < F.lit(float("inf")), temp_raw))
     reason = (F.when(value.isNull(), F.lit("null_value"))
-              .when(~value.rlike(_THREE_FIELDS), F.lit("too_few_fields"))
-              .when(f_id == "", F.lit("empty_id"))
-              .when(ts.isNull(), F.lit("bad_ts"))
-              .when(temp.isNull(), F.lit("bad_temp")))
-    return (messages
-            .withColumn("reason", reason)
-            .withColumn("id", F.when(F.col("reason").isNull(), f_id))
-            .withColumn("ts", F.when(F.col("reason").isNull(), ts))
-            .withColumn("temp", F.when(F.col("reason").isNull(), temp)))
+              .when(~F.col("_three"), F.lit("too_few_fields"))
+              .when(F.col("_f_id") == "", F.lit("empty_id"))
+              .when(F.col("_ts").isNull(), F.lit("bad_ts"))
+              .when(F.col("_temp").isNull(), F.lit("bad_temp")))
+    ok = F.col("reason").isNull()
+    return (step3.withColumn("reason", reason)
+            .withColumn("id", F.when(ok, F.col("_f_id")))
+            .withColumn("ts", F.when(ok, F.col("_ts")))
+            .withColumn("temp", F.when(ok, F.col("_temp")))
+            .drop("_parts", "_f_id", "_three", "_ts", "_temp_raw", "_temp"))
 
 
 def parse_readings(messages: DataFrame, keep: tuple[str, ...] = ("topic_partition", "msg_offset"),

@@ -18,7 +18,8 @@ from thermoflow.workers import ship_by_value
 class JsonLinesSink:
     """Example sink: writes each row as a JSON line to one file per task and
     epoch in a folder on shared storage (a stand-in for a connection to a
-    store). A retried task rewrites its own file, so delivery is idempotent."""
+    store). A retried task rewrites its own file, so delivery is idempotent.
+    ``process_batch`` writes a whole Arrow batch at once."""
 
     def __init__(self, folder: str):
         self.folder = folder
@@ -35,6 +36,11 @@ class JsonLinesSink:
         import json
         self.handle.write(json.dumps(row.asDict(), ensure_ascii=False, default=str) + "\n")
 
+    def process_batch(self, pdf) -> None:
+        if len(pdf):
+            self.handle.write(pdf.to_json(orient="records", lines=True, force_ascii=False, date_format="iso"))
+            self.handle.write("\n")
+
     def close(self, error) -> None:
         if self.handle:
             self.handle.close()
@@ -42,11 +48,14 @@ class JsonLinesSink:
 
 def deliver(df: DataFrame, sink_factory: Callable[[], Any]) -> DataFrame:
     """Send every row of ``df`` through a new sink per task and return one
-    receipt per task: (partition, rows). Lazy: the delivery runs when the
-    receipts are computed."""
+    receipt per task: (partition, rows). Rows travel as Arrow batches; a sink
+    with ``process_batch`` takes each batch whole, otherwise ``process`` is
+    called per row. Lazy: the delivery runs when the receipts are computed."""
     ship_by_value()
 
-    def run(rows):
+    def run(batches):
+        import pandas as pd
+        from pyspark.sql import Row
         ctx = TaskContext.get()
         pid = ctx.partitionId() if ctx else 0
         sink = sink_factory()
@@ -54,14 +63,18 @@ def deliver(df: DataFrame, sink_factory: Callable[[], Any]) -> DataFrame:
         error = None
         try:
             if sink.open(pid):
-                for r in rows:
-                    sink.process(r)
-                    n += 1
+                for pdf in batches:
+                    if hasattr(sink, "process_batch"):
+                        sink.process_batch(pdf)
+                    else:
+                        for rec in pdf.to_dict(orient="records"):
+                            sink.process(Row(**rec))
+                    n += len(pdf)
         except Exception as e:
             error = e
             raise
         finally:
             sink.close(error)
-        yield (pid, n)
+        yield pd.DataFrame({"partition": [pid], "rows": [n]})
 
-    return df.rdd.mapPartitions(run).toDF("partition int, rows bigint")
+    return df.mapInPandas(run, "partition int, rows bigint")
