@@ -11,10 +11,13 @@ from __future__ import annotations
 import base64
 import json
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from thermoflow.workers import ship_by_value
 
 #: Characters of text in a chunk; a longer document is a chunk of its own.
-CHUNK = 6_000_000
+CHUNK = 16_000_000
 #: Parts that the words of a chunk are dealt to by their hash.
 PARTS = 64
 #: Input partitions (a power of two) whose words of a part meet in one task: more
@@ -42,12 +45,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Numbers below 2**32 with their high bytes apart, which compresses well."""
-    return np.ascontiguousarray(numbers.astype("<u4").view("u1").reshape(-1, 4).T).tobytes()
+    """Numbers below 2**32, compressed with their high bytes apart."""
+    planes = np.ascontiguousarray(numbers.astype("<u4").view("u1").reshape(-1, 4).T)
+    return zstandard.compress(planes.tobytes())
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, "u1").reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+    planes = np.frombuffer(zstandard.decompress(data), "u1").reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
 
 
 def _ranges(sizes: np.ndarray) -> np.ndarray:
@@ -81,21 +86,18 @@ def _joined_positions(times: np.ndarray, steps: np.ndarray) -> np.ndarray:
 
 def _chunk_rows(chunk: int, docs: list, texts: list[str], find) -> pa.RecordBatch:
     """A row for each part of the chunk's words, and one (part -1) with its documents."""
-    import pandas as pd
-
-    tokens, ends = [], []
-    for text in texts:
-        tokens += find(text)
-        ends.append(len(tokens))
-    rows = [(chunk, -1, json.dumps(docs).encode(), _packed(np.array(ends)), b"")]
-    codes, words = pd.factorize(pd.Series(tokens, dtype=object))
-    coded = [word.encode() for word in words]
+    number: defaultdict[str, int] = defaultdict()
+    number.default_factory = number.__len__
+    each = [np.fromiter(map(number.__getitem__, find(text)), np.int32) for text in texts]
+    codes, ends = np.concatenate(each), np.cumsum([len(e) for e in each])
+    rows = [(chunk, -1, zstandard.compress(json.dumps(docs).encode()), _packed(ends), b"")]
+    coded = [word.encode() for word in number]
     part = np.fromiter((zlib.crc32(word) % PARTS for word in coded), np.int64, len(coded))
     part_at = part[codes]
     for p in np.unique(part):
         mine, at = np.flatnonzero(part == p), np.flatnonzero(part_at == p)
         times, steps = _steps(np.searchsorted(mine, codes[at]), at, len(mine))
-        rows.append((chunk, int(p), b"\xff".join([coded[i] for i in mine]), _packed(times), _packed(steps)))
+        rows.append((chunk, int(p), zstandard.compress(b"\xff".join([coded[i] for i in mine])), _packed(times), _packed(steps)))
     types = (pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                                       ["chunk", "part", "words", "n", "at"])
@@ -134,7 +136,7 @@ def _encode_words(ranks: dict[bytes, int], pattern: str):
             for part, words in zip(parts, texts):
                 ids: list[int] = []
                 size = []
-                for word in words.split(b"\xff") if part >= 0 else ():
+                for word in zstandard.decompress(words).split(b"\xff") if part >= 0 else ():
                     if (code := known.get(word)) is None:
                         if len(known) >= REMEMBERED:
                             known.clear()
@@ -156,7 +158,7 @@ def _reassemble(rows: pa.Table) -> pa.Table:
     """The documents of one chunk with their ids in order."""
     rows = rows.to_pylist()
     head = next(r for r in rows if r["part"] < 0)
-    ends, docs = _unpacked(head["n"]), json.loads(head["words"])
+    ends, docs = _unpacked(head["n"]), json.loads(zstandard.decompress(head["words"]))
     size = np.zeros(ends[-1], np.int64)
     parts = []
     for r in rows:
@@ -204,10 +206,14 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     names = encoded.columns
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = {i: token for token, i in ranks.items()}
+        table = np.full(max(ranks.values(), default=-1) + 1, None, dtype=object)
+        table[list(ranks.values())] = list(ranks)
         for batch in batches:
-            data = [None if ids is None else b"".join([table[i] for i in ids])
-                    for ids in batch.column(names.index("ids")).to_pylist()]
+            column = batch.column(names.index("ids"))
+            tokens = table[column.flatten().to_numpy(zero_copy_only=False)].tolist()
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy()).tolist()
+            data = [b"".join(tokens[a:b]) if known else None
+                    for a, b, known in zip([0, *ends], ends, column.is_valid().to_pylist())]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], [*names, "data"])
 
     return encoded.mapInArrow(look_up, encoded.withColumn("data", F.lit(b"")).schema)
