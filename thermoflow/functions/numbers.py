@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 # Text forms the readings topic accepts.
 # Event time: optional sign, then ASCII digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Temperature: optional sign, digits with an optional point and fraction (or a
 # point and a fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Characters a Java-style trim removes from both ends: U+0000 to U+0020.
-TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
+TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def parse_long(text: Column) -> Column:

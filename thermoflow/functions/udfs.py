@@ -41,8 +41,8 @@ RETURNS TABLE (part_no INT, part STRING, part_len INT)
 RETURN SELECT pos + 1, part, CAST(octet_length(encode(part, 'UTF-16BE')) / 2 AS INT)
 FROM (SELECT posexplode(
   CASE WHEN s = '' THEN array('')
-       WHEN regexp_replace(s, concat('(?:\\Q', sep, '\\E)+$'), '') = '' THEN CAST(array() AS ARRAY<STRING>)
-       ELSE split(regexp_replace(s, concat('(?:\\Q', sep, '\\E)+$'), ''), concat('\\Q', sep, '\\E'), -1)
+       WHEN regexp_replace(s, concat('(?:\\Q', sep, '\\E)+\\z'), '') = '' THEN CAST(array() AS ARRAY<STRING>)
+       ELSE split(regexp_replace(s, concat('(?:\\Q', sep, '\\E)+\\z'), ''), concat('\\Q', sep, '\\E'), -1)
   END) AS (pos, part))
 """
 

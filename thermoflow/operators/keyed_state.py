@@ -4,7 +4,7 @@ append-only histories, maps of last values, running folds and latest values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoflow.operators.ordered import DEFAULT_POLICY, Running, SkewPolicy, with_global_running, with_running
@@ -55,5 +55,14 @@ def last_by_hour(readings: DataFrame) -> DataFrame:
 
 def latest(readings: DataFrame) -> DataFrame:
     """Per sensor, the reading with the largest seq (latest arrival)."""
-    m = F.max_by(F.struct("seq", "ts", "temp"), "seq").alias("m")
-    return readings.groupBy("id").agg(m).select("id", "m.seq", "m.ts", "m.temp")
+    # Plain columns keep this a hash aggregate; a struct would sort all readings.
+    return readings.groupBy("id").agg(F.max_by("ts", "seq").alias("ts"), F.max_by("temp", "seq").alias("temp"),
+                                      F.max("seq").alias("seq")).select("id", "seq", "ts", "temp")
+
+
+def recent(readings: DataFrame, n: int = 10) -> DataFrame:
+    """Per sensor, the temperatures of its last ``n`` readings in seq order."""
+    last = Window.partitionBy("id").orderBy(F.desc("seq"))
+    rows = readings.withColumn("_n", F.row_number().over(last)).where(F.col("_n") <= n)
+    temps = F.transform(F.sort_array(F.collect_list(F.struct("seq", "temp"))), lambda r: r["temp"])
+    return rows.groupBy("id").agg(temps.alias("temps"))

@@ -15,6 +15,7 @@ from thermoflow.functions.numbers import java_trim, parse_decimal, parse_long
 # Quarantine reasons, in the order the checks run.
 REASONS = ("null_value", "too_few_fields", "empty_id", "bad_ts", "bad_temp")
 
+
 def with_parsed_reading(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``id``, ``ts``, ``temp`` and ``reason`` (null when the value parses).
 
@@ -53,12 +54,18 @@ def with_parsed_reading(messages: DataFrame, value_col: str = "value") -> DataFr
             .drop("_parts", "_f_id", "_three", "_ts", "_temp_raw", "_temp"))
 
 
+def _rows_if(keep: Column, row: Column) -> Column:
+    """The row where ``keep`` holds, else none. A filter would be moved below the
+    parsing steps and parse every value once more."""
+    return F.inline(F.filter(F.array(row), lambda r: keep))
+
+
 def parse_readings(messages: DataFrame, keep: tuple[str, ...] = ("topic_partition", "msg_offset"),
                    value_col: str = "value") -> DataFrame:
     """Typed readings from every message whose value parses: ``keep`` columns,
     then ``id``, ``ts``, ``temp``."""
     parsed = with_parsed_reading(messages, value_col)
-    return parsed.where(F.col("reason").isNull()).select(*keep, "id", "ts", "temp")
+    return parsed.select(*keep, _rows_if(F.col("reason").isNull(), F.struct("id", "ts", "temp")))
 
 
 def quarantine(messages: DataFrame, keep: tuple[str, ...] = ("topic_partition", "msg_offset"),
@@ -66,7 +73,7 @@ def quarantine(messages: DataFrame, keep: tuple[str, ...] = ("topic_partition",
     """Every message whose value does not parse, with the first failing check
     as ``reason``: ``keep`` columns, ``value`` as stored, ``reason``."""
     parsed = with_parsed_reading(messages, value_col)
-    return parsed.where(F.col("reason").isNotNull()).select(*keep, value_col, "reason")
+    return parsed.select(*keep, _rows_if(F.col("reason").isNotNull(), F.struct(value_col, "reason")))
 
 
 def dedupe_messages(messages: DataFrame) -> DataFrame:

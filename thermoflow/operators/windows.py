@@ -49,9 +49,15 @@ def count_avg(readings: DataFrame, length: int) -> DataFrame:
 def lowest_reading(readings: DataFrame, length: int) -> DataFrame:
     """The whole reading with the lowest temperature per sensor and window;
     among equal temperatures the first to arrive (smallest seq) wins."""
-    pick = F.min_by(F.struct("seq", "ts", "temp"), F.struct("temp", "seq")).alias("_m")
-    out = tumbling(readings, length, pick)
-    return out.select("id", "window_start", "window_end", "_m.seq", "_m.ts", "_m.temp")
+    # Plain columns keep both steps hash aggregates: first one row per temperature,
+    # then the lowest of these.
+    start = window_start("ts", length)
+    firsts = (readings.groupBy("id", start.alias("_start"), "temp")
+              .agg(F.min_by("ts", "seq").alias("_ts"), F.min("seq").alias("seq")))
+    lowest = firsts.groupBy("id", "_start").agg(
+        F.min_by("seq", "temp").alias("seq"), F.min_by("_ts", "temp").alias("ts"), F.min("temp").alias("temp"))
+    return lowest.select("id", _ts(F.col("_start")).alias("window_start"),
+                         _ts(F.col("_start") + length).alias("window_end"), "seq", "ts", "temp")
 
 
 def window_apply(readings: DataFrame, length: int,

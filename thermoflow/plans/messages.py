@@ -49,8 +49,9 @@ def csv_text(id_col: str, temp_col: str):
 
 def sensor_topic_rows(messages: DataFrame, sensor_id: str) -> DataFrame:
     """Distinct valid messages of one sensor as id,temperature CSV values."""
-    parsed = parsing.parse_readings(parsing.dedupe_messages(messages))
-    return (parsed.where(F.col("id") == sensor_id)
+    # Copies of a message parse alike, so only short typed rows are compared.
+    parsed = parsing.parse_readings(messages).where(F.col("id") == sensor_id)
+    return (parsing.dedupe_messages(parsed)
             .select("topic_partition", "msg_offset", csv_text("id", "temp").alias("value")))
 
 
@@ -62,5 +63,5 @@ def topic_filter_to_topic(spark: SparkSession, data_dir: str, sensor_id: str = "
 
 def topic_count_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, count and mean temperature of its distinct valid messages."""
-    parsed = parsing.parse_readings(parsing.dedupe_messages(read_messages(spark, data_dir)))
+    parsed = parsing.dedupe_messages(parsing.parse_readings(read_messages(spark, data_dir)))
     return parsed.groupBy("id").agg(F.count(F.lit(1)).alias("cnt"), F.avg("temp").alias("avg_temp"))

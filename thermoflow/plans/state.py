@@ -27,6 +27,11 @@ def keyed_list_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_state.history(valid_readings(read_readings(spark, data_dir)))
 
 
+def recent_temps_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last ten valid temperatures of each sensor, oldest first: id, temps."""
+    return keyed_state.recent(valid_readings(read_readings(spark, data_dir)))
+
+
 def keyed_map_last_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, event hour to the latest-arriving temperature:
     id, last_by_hour."""

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# CSV options that keep values exactly as they are: no whitespace trimming on
-# write, nulls as empty fields, empty strings quoted.
+# CSV options that keep values exactly as they are: no whitespace trimming,
+# nulls as a marker of their own, empty strings quoted, quotes doubled, and line
+# breaks inside quoted values.
 CSV_OPTIONS = {
+    "nullValue": "\\N",
+    "escape": '"',
+    "multiLine": "true",
     "header": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -23,21 +23,18 @@ QUARANTINE_COLUMNS = ("topic_partition", "msg_offset", "value", "reason")
 
 def stream_table_files(spark: SparkSession, folder: str, table: str, schema,
                        files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table (``<table>.parquet`` files, or
-    ``<table>/`` part files) from ``folder`` with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream one table from ``folder`` with a declared schema: all that is named
+    ``<table>*.parquet``, be it a file or a folder of part files."""
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
-def dedupe_stream(messages: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Take each (topic_partition, msg_offset) once. A redelivered copy keeps
-    the message's broker time, so deduplicating on (partition, offset,
-    arrival_ts) under a watermark on arrival_ts is exact while state for a
-    message is dropped once the watermark passes it."""
-    return (messages.withWatermark("arrival_ts", delay)
-            .dropDuplicates(["topic_partition", "msg_offset", "arrival_ts"]))
+def dedupe_stream(messages: DataFrame) -> DataFrame:
+    """Take each (topic_partition, msg_offset) once, however late a copy or a
+    lagging partition arrives. The state holds the keys of all messages."""
+    return messages.dropDuplicates(["topic_partition", "msg_offset"])
 
 
 @dataclass(frozen=True)
@@ -47,15 +44,34 @@ class IngestRun:
     checkpoint_path: str
 
 
-def ingest_messages(messages: DataFrame, out_dir: str, delay: str = "10 minutes",
-                    trigger: dict | None = None):
-    """Start the ingest of a message stream: distinct messages are parsed;
-    valid readings go to ``<out_dir>/readings``, invalid ones with their reason
-    to ``<out_dir>/quarantine``. Returns (query, IngestRun)."""
+def _written_before(spark: SparkSession, run: IngestRun, batch_id: int, ranges: DataFrame) -> DataFrame:
+    """Keys that earlier batches wrote, within the offset ranges of this one."""
+    keys = [spark.read.schema("topic_partition int, msg_offset long, batch_id long").parquet(path)
+            for path in (run.readings_path, run.quarantine_path)]
+    return (keys[0].union(keys[1]).where(F.col("batch_id") < batch_id)
+            .join(F.broadcast(ranges), "topic_partition")
+            .where(F.col("msg_offset").between(F.col("low"), F.col("high")))
+            .select("topic_partition", "msg_offset"))
+
+
+def ingest_messages(messages: DataFrame, out_dir: str, trigger: dict | None = None):
+    """Start the ingest of a message stream: each message is taken once and
+    parsed; valid readings go to ``<out_dir>/readings``, invalid ones with their
+    reason to ``<out_dir>/quarantine``. Returns (query, IngestRun).
+
+    No message is too late: copies are recognised by what was written before,
+    not by time."""
     run = IngestRun(f"{out_dir}/readings", f"{out_dir}/quarantine", f"{out_dir}/_checkpoint")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parsing.with_parsed_reading(batch).persist()
+        fresh = parsing.dedupe_messages(batch)
+        if batch_id:
+            # One row per partition of the topic.
+            ranges = batch.groupBy("topic_partition").agg(F.min("msg_offset").alias("low"),
+                                                          F.max("msg_offset").alias("high"))
+            written = _written_before(batch.sparkSession, run, batch_id, ranges)
+            fresh = fresh.join(written, ["topic_partition", "msg_offset"], "left_anti")
+        parsed = parsing.with_parsed_reading(fresh).persist()
         try:
             (parsed.where(F.col("reason").isNull()).select(*READING_COLUMNS)
              .write.mode("overwrite").parquet(f"{run.readings_path}/batch_id={batch_id}"))
@@ -64,10 +80,8 @@ def ingest_messages(messages: DataFrame, out_dir: str, delay: str = "10 minutes"
         finally:
             parsed.unpersist()
 
-    writer = (dedupe_stream(messages, delay).writeStream.foreachBatch(write_batch)
-              .option("checkpointLocation", run.checkpoint_path))
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start(), run
+    writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", run.checkpoint_path)
+    return writer.trigger(**(trigger or {"availableNow": True})).start(), run
 
 
 def ingest_topic_files(spark: SparkSession, source_dir: str, out_dir: str,
