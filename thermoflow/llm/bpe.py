@@ -175,12 +175,17 @@ def _reassemble(rows: pa.Table) -> pa.Table:
         inner = _ranges(n)
         ids[np.repeat(stops[at] - n, n) + inner] = codes[np.repeat(first, n) + inner]
     offsets = np.concatenate([[0], np.concatenate([[0], stops])[ends]]).astype(np.int32)
+    stored = ids.astype("<u4").tobytes()
     return pa.table({"doc_id": pa.array(docs, pa.int64()),
-                     "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))})
+                     "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)),
+                     "stored": pa.array([stored[4 * a:4 * b] for a, b in zip(offsets, offsets[1:])], pa.binary())})
 
 
 def encode(documents: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame:
-    """Token ids of every whole text: ``(doc_id, ids)``, one row per document.
+    """Token ids of every whole text: ``(doc_id, ids, stored)``, one row per document.
+
+    ``stored`` has the ids as training files hold them, in 32 bits each with the
+    lowest byte first.
 
     documents: ``doc_id`` (long, not null), ``text``; further columns are
     ignored. ``ranks`` maps the bytes of tokens to ids, ``pattern`` says what is
@@ -193,7 +198,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataF
     return (texts.mapInArrow(_cut(pattern), _WORDS)
             .repartition("part", group)
             .mapInArrow(_encode_words(ranks, pattern), _IDS)
-            .groupBy("chunk").applyInArrow(_reassemble, "doc_id long, ids array<int>"))
+            .groupBy("chunk").applyInArrow(_reassemble, "doc_id long, ids array<int>, stored binary"))
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

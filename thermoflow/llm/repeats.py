@@ -121,15 +121,17 @@ def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """What is left of every text: ``doc_id, n_bytes, n_removed, n_spans, kept``.
 
-    documents: ``doc_id`` (long, not null, unique), ``text``; further columns
-    are ignored. Each byte of the UTF-8 text is removed that lies in a string of
+    documents: ``doc_id`` (long, unique), ``text``; further columns are ignored,
+    and so are rows without an id. Each byte of the UTF-8 text is removed that lies in a string of
     100 bytes which also starts in a document with a smaller id, or earlier in
     the same one. ``kept`` has the remaining bytes (binary, as a character may
     be cut), ``n_spans`` the number of gaps. Null and empty texts have 0 bytes.
     """
     ship_by_value()
     checkpoint_root(documents.sparkSession)
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # The filter makes all joins below read the texts alike, so that they are shuffled once.
+    texts = (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+             .filter(F.col("doc_id").isNotNull()))
     # Later copies of a whole text are removed as such and need no comparison.
     first = texts.groupBy(F.md5("text").alias("same")).agg(F.min("doc_id").alias("first_id"))
     copies = (texts.select("doc_id", F.md5("text").alias("same")).join(first, "same")

@@ -6,11 +6,9 @@ whole and returns one row per document, page or result.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import secrets
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,13 +91,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the text decoded from them."""
-    @F.pandas_udf("string")
-    def digest(ids: pd.Series) -> pd.Series:
-        return pd.Series([hashlib.sha256(i.astype("<u4").tobytes()).hexdigest() for i in ids], dtype=object)
-
     vocabulary = ranks()
     coded = bpe.decode(bpe.encode(table(spark, data_dir, "documents"), vocabulary, SPLIT_PATTERN), vocabulary)
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest("ids").alias("ids_sha256"),
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2("stored", 256).alias("ids_sha256"),
                         F.sha2("data", 256).alias("decoded_sha256"))
 
 
