@@ -22,6 +22,7 @@ from thermoflow.llm import (
     shards,
     toxicity,
 )
+from thermoflow.llm.shingles import Powers
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -106,6 +107,24 @@ def test_near_copies_are_grouped(spark, odd_documents):
                        100: 100, 101: 100, 102: 100, 103: 103}
 
 
+def test_near_copies_at_the_limit_equal_brute_force(spark):
+    # With one or two changed words in each, many pairs lie near the limit.
+    def text(i):
+        changed = {i * 37 % 600} if i in (41, 50, 59, 68, 77) else {i * 37 % 600, (i * 53 + 300) % 600}
+        return " ".join(f"w{j}" + (f"x{i}" if j in changed else "") for j in range(600))
+
+    texts = [text(i) for i in range(120)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    idf, powers, names = near_copies.shingle_weights(rows), Powers(), list(range(120))
+    for a in range(120):
+        for b in range(a):
+            if names[a] != names[b] and near_copies.similarity(texts[a], texts[b], idf, powers) >= 0.8:
+                low, high = sorted((names[a], names[b]))
+                names = [low if n == high else n for n in names]
+    assert len(set(names)) < 60
+    assert {r.doc_id: r.class_id for r in near_copies.near_copies(rows).collect()} == dict(enumerate(names))
+
+
 def test_pseudonyms_keep_format_and_link(spark):
     # All values are made up for the test.
     texts = ["ann.9@x.org and 4111 1111 1111 1111.", "4111111111111111, ann.9@x.org", "4111111111111112 999.1.1.1 v1.2",
