@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from thermoflow.operators.alerts import SMALLEST_POSITIVE_DOUBLE, jump_alerts, rising_alerts
-from thermoflow.operators.ordered import SkewPolicy
+from thermoflow.operators.ordered import WIDTH
 from thermoflow.sources import read_readings, valid_readings
 
-POLICIES = [SkewPolicy(), SkewPolicy(hot_rows=300, width=211), SkewPolicy(hot_rows=0, width=13, max_hot_keys=5)]
+WIDTHS = [WIDTH, 211, 13]
 
 
 def model_jump(rows, t=10.0):
@@ -43,13 +43,13 @@ def collect(df):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("policy", POLICIES)
-def test_alerts_match_models(spark, folder, policy):
+@pytest.mark.parametrize("width", WIDTHS)
+def test_alerts_match_models(spark, folder, width):
     import os
     v = valid_readings(read_readings(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder)))
     rows = [tuple(r) for r in v.select("seq", "id", "ts", "temp").collect()]
-    assert collect(jump_alerts(v, policy=policy)) == model_jump(rows)
-    assert collect(rising_alerts(v, policy=policy)) == model_rising(rows)
+    assert collect(jump_alerts(v, width=width)) == model_jump(rows)
+    assert collect(rising_alerts(v, width=width)) == model_rising(rows)
 
 
 def readings(spark, rows):

@@ -1,4 +1,4 @@
-"""Skew-aware ordered scans give the same rows whatever the bucket cut."""
+"""Ordered scans give the same rows whatever the width of their ranges."""
 
 from __future__ import annotations
 
@@ -6,10 +6,10 @@ import random
 
 import pytest
 
-from thermoflow.operators.ordered import Running, SkewPolicy, with_global_running, with_previous, with_running
+from thermoflow.operators.changelog import count_avg_changelog
+from thermoflow.operators.ordered import WIDTH, Running, with_global_running, with_previous, with_running
 
-POLICIES = [SkewPolicy(hot_rows=None), SkewPolicy(hot_rows=50, width=17),
-            SkewPolicy(hot_rows=0, width=3, max_hot_keys=2)]
+WIDTHS = [WIDTH, 17, 3]
 
 
 @pytest.fixture(scope="module")
@@ -37,29 +37,29 @@ def brute_previous(rows, order, k):
     return out
 
 
-@pytest.mark.parametrize("policy", POLICIES)
+@pytest.mark.parametrize("width", WIDTHS)
 @pytest.mark.parametrize("k", [1, 2, 9])
-def test_previous_in_seq_order(spark, rows, policy, k):
+def test_previous_in_seq_order(spark, rows, width, k):
     got = {r["seq"]: r["prev"] for r in with_previous(frame(spark, rows), "id", ["seq"], "temp", k,
-                                                      policy=policy).collect()}
+                                                      width=width).collect()}
     assert got == brute_previous(rows, lambda r: r[0], k)
 
 
-@pytest.mark.parametrize("policy", POLICIES)
-def test_previous_in_time_order(spark, rows, policy):
+@pytest.mark.parametrize("width", WIDTHS)
+def test_previous_in_time_order(spark, rows, width):
     from thermoflow.operators.ordered import time_then_seq_buckets
     df = with_previous(frame(spark, rows), "id", ["ts", "seq"], "temp", 2,
-                       bucket_fn=time_then_seq_buckets("ts", "seq"), policy=policy)
+                       bucket_fn=time_then_seq_buckets("ts", "seq"), width=width)
     got = {r["seq"]: r["prev"] for r in df.collect()}
     assert got == brute_previous(rows, lambda r: (r[2], r[0]), 2)
 
 
-@pytest.mark.parametrize("policy", POLICIES)
-def test_running(spark, rows, policy):
+@pytest.mark.parametrize("width", WIDTHS)
+def test_running(spark, rows, width):
     aggs = [Running("n", "count"), Running("s", "sum", "temp"), Running("m", "max", "ts"),
             Running("m_before", "max", "ts", inclusive=False)]
     got = {r["seq"]: (r["n"], r["s"], r["m"], r["m_before"])
-           for r in with_running(frame(spark, rows), "id", ["seq"], aggs, policy=policy).collect()}
+           for r in with_running(frame(spark, rows), "id", ["seq"], aggs, width=width).collect()}
     state = {}
     for r in sorted(rows, key=lambda r: r[0]):
         n, s, m = state.get(r[1], (0, None, None))
@@ -82,3 +82,21 @@ def test_global_running(spark, rows, width):
     for i, r in enumerate(sorted(rows, key=lambda r: r[0])):
         assert got[r[0]] == (i + 1, best)
         best = r[2] if best is None else max(best, r[2])
+
+
+def test_withdrawals_equal_the_rows_that_they_withdraw(spark):
+    # Made-up temperatures whose sums depend on the order of adding.
+    rnd = random.Random(3)
+    rows = [(seq, "s", 0, rnd.uniform(-40, 40) / 3) for seq in range(500)]
+    log = sorted(tuple(r) for r in count_avg_changelog(frame(spark, rows).repartition(7), width=11).collect())
+    added = {r[3]: r[4] for r in log if r[1]}
+    withdrawn = {r[3]: r[4] for r in log if not r[1]}
+    assert len(added) == 500 and withdrawn == {n: added[n] for n in range(1, 500)}
+
+
+def test_no_job_runs_while_a_scan_is_built(spark, rows):
+    df = frame(spark, rows)
+    spark.sparkContext.setJobGroup("built", "scans under construction")
+    with_running(df, "id", ["seq"], [Running("n", "count")])
+    with_previous(df, "id", ["seq"], "temp", 2)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("built")

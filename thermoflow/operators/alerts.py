@@ -10,10 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow.operators.ordered import (
-    DEFAULT_POLICY,
+    WIDTH,
     Running,
-    SkewPolicy,
-    hot_keys,
     with_previous,
     with_running,
 )
@@ -23,8 +21,7 @@ from thermoflow.operators.ordered import (
 SMALLEST_POSITIVE_DOUBLE = 4.9e-324
 
 
-def jump_alerts(readings: DataFrame, threshold: float = 10.0,
-                policy: SkewPolicy = DEFAULT_POLICY, extra: tuple[str, ...] = ()) -> DataFrame:
+def jump_alerts(readings: DataFrame, threshold: float = 10.0, width: int = WIDTH, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per reading whose temperature differs from the sensor's previous
     valid reading (in ``seq`` order) by at least ``threshold``.
 
@@ -33,15 +30,14 @@ def jump_alerts(readings: DataFrame, threshold: float = 10.0,
     previous, current, then the ``extra`` input columns.
     """
     with_prev = with_previous(readings.select("seq", "id", "temp", *extra), "id", ["seq"], "temp", 1,
-                              out="_prev", policy=policy)
+                              out="_prev", width=width)
     prev = F.try_element_at(F.col("_prev"), F.lit(1))
     return (with_prev.where(F.abs(F.col("temp") - prev) >= threshold)
             .select("seq", "id", prev.alias("previous"), F.col("temp").alias("current"), *extra))
 
 
 def rising_alerts(readings: DataFrame, interval: int = 10,
-                  initial_last: float = SMALLEST_POSITIVE_DOUBLE,
-                  policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+                  initial_last: float = SMALLEST_POSITIVE_DOUBLE, width: int = WIDTH) -> DataFrame:
     """Alert when a sensor's temperature rose and no fall followed within
     ``interval`` seconds of event time.
 
@@ -58,8 +54,7 @@ def rising_alerts(readings: DataFrame, interval: int = 10,
     armed_at, fired_at.
     """
     base = readings.select("seq", "id", "ts", "temp")
-    cut = [] if policy.hot_rows is None else hot_keys(base, "id", policy)
-    with_prev = with_previous(base, "id", ["seq"], "temp", 1, out="_prev", policy=policy, cut=cut)
+    with_prev = with_previous(base, "id", ["seq"], "temp", 1, out="_prev", width=width)
     last = F.coalesce(F.try_element_at(F.col("_prev"), F.lit(1)), F.lit(initial_last))
     flagged = (with_prev
                .withColumn("rise", F.col("temp") > last)
@@ -68,7 +63,7 @@ def rising_alerts(readings: DataFrame, interval: int = 10,
                .drop("_prev"))
     numbered = with_running(flagged, "id", ["seq"],
                             [Running("_falls_before", "sum", "_fall_n", inclusive=False)],
-                            policy=policy, cut=cut)
+                            width=width)
     runs = (numbered
             .withColumn("run", F.coalesce(F.col("_falls_before"), F.lit(0)))
             .groupBy("id", "run")

@@ -11,17 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.operators.ordered import DEFAULT_POLICY, Running, SkewPolicy, with_running
+from thermoflow.operators.ordered import WIDTH, Running, with_running
 
 CHANGELOG_COLUMNS = ("seq", "is_add", "id", "cnt", "avg_temp")
 
 
-def count_avg_changelog(readings: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+def count_avg_changelog(readings: DataFrame, width: int = WIDTH) -> DataFrame:
     """Per-sensor (cnt, avg_temp) changelog in seq order. Output: seq, is_add,
     id, cnt, avg_temp; a key with n readings gives 2n - 1 rows."""
     running = with_running(readings.select("seq", "id", "temp"), "id", ["seq"],
                            [Running("_cnt", "count"), Running("_sum", "sum", "temp"),
-                            Running("_psum", "sum", "temp", inclusive=False)], policy=policy)
+                            Running("_psum", "sum", "temp", inclusive=False)], width=width)
     add = F.struct(F.lit(True).alias("is_add"), F.col("_cnt").alias("cnt"),
                    (F.col("_sum") / F.col("_cnt")).alias("avg_temp"))
     withdraw = F.struct(F.lit(False).alias("is_add"), (F.col("_cnt") - 1).alias("cnt"),

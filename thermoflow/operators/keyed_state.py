@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermoflow.operators.ordered import DEFAULT_POLICY, Running, SkewPolicy, with_global_running, with_running
+from thermoflow.operators.ordered import WIDTH, Running, with_global_running, with_running
 
 
 def number_all(readings: DataFrame, range_width: int = 1_000_000) -> DataFrame:
@@ -17,16 +17,16 @@ def number_all(readings: DataFrame, range_width: int = 1_000_000) -> DataFrame:
             .select("seq", F.col("n").cast("bigint").alias("n")))
 
 
-def number_per_key(readings: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+def number_per_key(readings: DataFrame, width: int = WIDTH) -> DataFrame:
     """Number each sensor's rows 1, 2, 3... in seq order."""
-    out = with_running(readings.select("seq", "id"), "id", ["seq"], [Running("n", "count")], policy=policy)
+    out = with_running(readings.select("seq", "id"), "id", ["seq"], [Running("n", "count")], width=width)
     return out.select("seq", "id", F.col("n").cast("bigint").alias("n"))
 
 
-def running_max(readings: DataFrame, policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+def running_max(readings: DataFrame, width: int = WIDTH) -> DataFrame:
     """Per reading, the sensor's largest temperature so far (a reducing fold)."""
     out = with_running(readings.select("seq", "id", "temp"), "id", ["seq"],
-                       [Running("max_temp", "max", "temp")], policy=policy)
+                       [Running("max_temp", "max", "temp")], width=width)
     return out.select("seq", "id", "max_temp")
 
 

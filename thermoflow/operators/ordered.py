@@ -6,19 +6,11 @@ by the key, which sends every row of a key to one task. One sensor (or one
 frequent word) may hold a large share of all rows, so that task would dominate
 the job.
 
-Here each *hot* key (more rows than ``SkewPolicy.hot_rows``) is cut into
-buckets along its order column: ``order div width``. Every bucket is computed
-in its own window partition; a small per-bucket summary (row count, sums, the
-last k rows) is carried forward along the key with a window over the summary
-table, and joined back on (key, bucket). Results are exact and do not depend on
-the cut. Keys below the threshold keep a single bucket, so the common case is
-one window over (key, bucket) plus a join against a table with one row per key
-and bucket.
-
-Finding hot keys costs one grouped count with map-side combining; at most
-``SkewPolicy.max_hot_keys`` keys are brought to the driver (their number is
-bounded by rows / hot_rows). Past that bound every key is cut, which needs no
-key list at all.
+Here every key is cut into ranges of its order column: ``order div width``.
+Each range is a window partition of its own; a small summary of it (its last
+running values, or its last k rows) is carried forward along the key with a
+window over the summaries, and joined back on (key, range). The plan is the same
+for every input, and no job runs while it is built.
 """
 
 from __future__ import annotations
@@ -28,88 +20,42 @@ from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 _UNBOUNDED = Window.unboundedPreceding
 _UNBOUNDED_AFTER = Window.unboundedFollowing
 
+#: Width of a range in units of the order column; a unique integer order column
+#: has at most so many rows in one.
+WIDTH = 1_000_000
 
-@dataclass(frozen=True)
-class SkewPolicy:
-    """When and how to cut a key's rows into buckets.
-
-    hot_rows: a key with more rows than this is cut; ``None`` never cuts.
-    width: bucket width in units of the order column (for a unique integer order
-        column this bounds the rows per bucket).
-    max_hot_keys: largest hot-key list kept as a literal set; beyond it every key
-        is cut.
-    """
-
-    hot_rows: int | None = 2_000_000
-    width: int = 1_000_000
-    max_hot_keys: int = 10_000
-
-
-DEFAULT_POLICY = SkewPolicy()
-
-# Bucket columns added by ``assign_buckets``.
+# Range columns added by ``_with_ranges``.
 BUCKET_COLS = ("_b0", "_b1")
 
 BucketFn = Callable[[int], Sequence[Column]]
 
 
 def seq_buckets(order_col: str) -> BucketFn:
-    """Buckets along one integer order column: ``order div width``."""
+    """Ranges along one integer order column: ``order div width``."""
     return lambda width: [F.floor(F.col(order_col) / width).cast("bigint"), F.lit(0).cast("bigint")]
 
 
 def time_then_seq_buckets(time_col: str, seq_col: str) -> BucketFn:
-    """Buckets for (time, seq) order: one per time value, cut further by seq.
-    Monotone in (time, seq), and each bucket holds at most ``width`` rows when
-    seq is unique."""
+    """Ranges for (time, seq) order: one per time value, cut further by seq.
+    Monotone in (time, seq), and each holds at most ``width`` rows when seq is
+    unique."""
     return lambda width: [F.col(time_col).cast("bigint"),
                           F.floor(F.col(seq_col) / width).cast("bigint")]
 
 
-def hot_keys(df: DataFrame, key: str, policy: SkewPolicy) -> list | None:
-    """Keys with more than ``policy.hot_rows`` rows, or ``None`` when there are
-    more than ``policy.max_hot_keys`` of them."""
-    rows = (df.groupBy(key).count().where(F.col("count") > policy.hot_rows)
-            .select(key).limit(policy.max_hot_keys + 1).collect())
-    if len(rows) > policy.max_hot_keys:
-        return None
-    return [r[0] for r in rows]
-
-
-DETECT = "detect"
-
-
-def assign_buckets(df: DataFrame, key: str, bucket_fn: BucketFn, policy: SkewPolicy,
-                   cut: list | None | str = DETECT) -> tuple[DataFrame, bool]:
-    """Add the bucket columns for hot keys; returns (frame, whether any key was
-    cut). ``cut`` is a hot-key list from ``hot_keys`` (``None``: cut every key);
-    by default it is detected here. When nothing is cut the frame is returned
-    unchanged, so windows partition by the key alone."""
-    if cut == DETECT:
-        cut = [] if policy.hot_rows is None else hot_keys(df, key, policy)
-    if cut == []:
-        return df, False
-    b0, b1 = bucket_fn(policy.width)
-    if cut is None:
-        return df.withColumn("_b0", b0).withColumn("_b1", b1), True
-    is_hot = F.col(key).isin(cut)
-    zero = F.lit(0).cast("bigint")
-    return (df.withColumn("_b0", F.when(is_hot, b0).otherwise(zero))
-              .withColumn("_b1", F.when(is_hot, b1).otherwise(zero))), True
-
-
-def _drop_buckets(df: DataFrame) -> DataFrame:
-    return df.drop(*BUCKET_COLS)
+def _with_ranges(df: DataFrame, bucket_fn: BucketFn, width: int) -> DataFrame:
+    b0, b1 = bucket_fn(width)
+    return df.withColumn("_b0", b0).withColumn("_b1", b1)
 
 
 def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str, k: int,
                   out: str = "prev", bucket_fn: BucketFn | None = None,
-                  policy: SkewPolicy = DEFAULT_POLICY,
-                  cut: list | None | str = DETECT) -> DataFrame:
+                  width: int = WIDTH) -> DataFrame:
     """Add ``out``: the ``value`` of up to ``k`` rows directly before each row
     of the same key in ``order``, oldest first (empty for a key's first row).
 
@@ -117,14 +63,8 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str, k:
     column, divided by the bucket width).
     """
     bucket_fn = bucket_fn or seq_buckets(order[0])
-    df, was_cut = assign_buckets(df, key, bucket_fn, policy, cut)
-    if not was_cut:
-        # Lags of rows that exist are non-null structs; wrapping the value keeps
-        # a null value while a missing row is dropped.
-        w1 = Window.partitionBy(key).orderBy(*order)
-        wrapped = [F.lag(F.struct(F.col(value).alias("v")), j).over(w1) for j in range(k, 0, -1)]
-        prev = F.transform(F.array_compact(F.array(*wrapped)), lambda s: s["v"])
-        return df.withColumn(out, prev)
+    given = df.columns
+    df = _with_ranges(df, bucket_fn, width)
     w = Window.partitionBy(key, *BUCKET_COLS).orderBy(*order)
 
     local = (df.withColumn("_rn", F.row_number().over(w))
@@ -150,8 +90,7 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str, k:
         from_carry = F.try_element_at(F.col("_c"), -(F.lit(j) - F.col("_rn") + 1))
         items.append(F.when(F.col("_rn") > j, F.col(f"_lag{j}")).otherwise(from_carry))
     prev = F.transform(F.array_compact(F.array(*items)), lambda s: s["v"])
-    drop = ["_rn", "_bn", "_c"] + [f"_lag{j}" for j in range(1, k + 1)]
-    return _drop_buckets(joined.withColumn(out, prev).drop(*drop))
+    return joined.select(*given, prev.alias(out))
 
 
 @dataclass(frozen=True)
@@ -176,12 +115,20 @@ def _local_running(r: Running, w: Window) -> Column:
     raise ValueError(f"unknown running aggregate {r.kind!r}")
 
 
-def _bucket_total(r: Running) -> Column:
-    if r.kind == "count":
-        return F.count(F.lit(1))
-    if r.kind == "sum":
-        return F.sum(F.col(r.value))
-    return F.max(F.col(r.value))
+def _totals(df: DataFrame, by: Sequence[str], order: Sequence[str], aggs: Sequence[Running]) -> DataFrame:
+    """One row per range with its totals.
+
+    A sum of floating-point values depends on the order of adding. It is taken in
+    the order of the running sum, to equal the last one to the last bit.
+    """
+    found = {"count": lambda r: F.count(F.lit(1)), "sum": lambda r: F.sum(r.value), "max": lambda r: F.max(r.value)}
+    if not any(r.kind == "sum" and isinstance(df.schema[r.value].dataType, FractionalType) for r in aggs):
+        return df.groupBy(*by).agg(*[found[r.kind](r).alias(f"_tot_{r.out}") for r in aggs])
+    w = Window.partitionBy(*by).orderBy(*order)
+    whole = w.rowsBetween(_UNBOUNDED, _UNBOUNDED_AFTER)
+    return (df.select(*by, F.row_number().over(w).alias("_rn"),
+                      *[found[r.kind](r).over(whole).alias(f"_tot_{r.out}") for r in aggs])
+            .where("_rn = 1").drop("_rn"))
 
 
 def _combine(r: Running, local: Column, carry: Column) -> Column:
@@ -193,23 +140,17 @@ def _combine(r: Running, local: Column, carry: Column) -> Column:
 
 
 def with_running(df: DataFrame, key: str, order: Sequence[str], aggs: Sequence[Running],
-                 bucket_fn: BucketFn | None = None,
-                 policy: SkewPolicy = DEFAULT_POLICY,
-                 cut: list | None | str = DETECT) -> DataFrame:
+                 bucket_fn: BucketFn | None = None, width: int = WIDTH) -> DataFrame:
     """Add running aggregates per key in ``order`` (count, sum or max, with or
-    without the current row). Exact whatever the bucket cut."""
+    without the current row)."""
     bucket_fn = bucket_fn or seq_buckets(order[0])
-    df, was_cut = assign_buckets(df, key, bucket_fn, policy, cut)
-    if not was_cut:
-        w1 = Window.partitionBy(key).orderBy(*order)
-        for r in aggs:
-            df = df.withColumn(r.out, _local_running(r, w1))
-        return df
+    given = df.columns
+    df = _with_ranges(df, bucket_fn, width)
     w = Window.partitionBy(key, *BUCKET_COLS).orderBy(*order)
     out = df
     for r in aggs:
         out = out.withColumn(f"_loc_{r.out}", _local_running(r, w))
-    totals = df.groupBy(key, *BUCKET_COLS).agg(*[_bucket_total(r).alias(f"_tot_{r.out}") for r in aggs])
+    totals = _totals(df, [key, *BUCKET_COLS], order, aggs)
     wb = Window.partitionBy(key).orderBy(*BUCKET_COLS).rowsBetween(_UNBOUNDED, -1)
     carry_cols = []
     for r in aggs:
@@ -219,12 +160,11 @@ def with_running(df: DataFrame, key: str, order: Sequence[str], aggs: Sequence[R
     joined = out.join(carry, [key, *BUCKET_COLS], "left")
     for r in aggs:
         joined = joined.withColumn(r.out, _combine(r, F.col(f"_loc_{r.out}"), F.col(f"_car_{r.out}")))
-        joined = joined.drop(f"_loc_{r.out}", f"_car_{r.out}")
-    return _drop_buckets(joined)
+    return joined.select(*given, *[r.out for r in aggs])
 
 
 def with_global_running(df: DataFrame, order: str, aggs: Sequence[Running],
-                        width: int = 1_000_000) -> DataFrame:
+                        width: int = WIDTH) -> DataFrame:
     """Running aggregates over the whole input in ``order`` (an integer column,
     unique for the bucket bound to hold).
 
@@ -239,7 +179,7 @@ def with_global_running(df: DataFrame, order: str, aggs: Sequence[Running],
     out = df
     for r in aggs:
         out = out.withColumn(f"_loc_{r.out}", _local_running(r, w))
-    totals = df.groupBy("_g").agg(*[_bucket_total(r).alias(f"_tot_{r.out}") for r in aggs])
+    totals = _totals(df, ["_g"], [order], aggs)
     # One row per range: a single ordered partition is small by construction.
     wb = Window.orderBy("_g").rowsBetween(_UNBOUNDED, -1)
     carry = totals.select("_g", *[(F.max if r.kind == "max" else F.sum)(F.col(f"_tot_{r.out}"))

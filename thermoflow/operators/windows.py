@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 
 from thermoflow.operators.lateness import window_start
 from thermoflow.operators.ordered import (
-    DEFAULT_POLICY,
+    WIDTH,
     Running,
-    SkewPolicy,
-    hot_keys,
     time_then_seq_buckets,
     with_previous,
     with_running,
@@ -119,28 +117,25 @@ def hourly_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
     return out.select("id", "window_start", "cnt", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
 
 
-def over_rows(readings: DataFrame, preceding: int = 2,
-              policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+def over_rows(readings: DataFrame, preceding: int = 2, width: int = WIDTH) -> DataFrame:
     """For each reading: count and mean temperature of it and up to
     ``preceding`` readings directly before it of the same sensor, in (ts, seq)
     order. Output: seq, id, ts, cnt, avg_temp."""
     framed = with_previous(readings.select("seq", "id", "ts", "temp"), "id", ["ts", "seq"], "temp",
                            preceding, out="_prev", bucket_fn=time_then_seq_buckets("ts", "seq"),
-                           policy=policy)
+                           width=width)
     cnt = F.size("_prev") + 1
     total = F.aggregate("_prev", F.lit(0.0), lambda acc, x: acc + x) + F.col("temp")
     return framed.select("seq", "id", "ts", cnt.cast("bigint").alias("cnt"), (total / cnt).alias("avg_temp"))
 
 
-def count_window_avg(readings: DataFrame, size: int = 10, slide: int = 2,
-                     policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+def count_window_avg(readings: DataFrame, size: int = 10, slide: int = 2, width: int = WIDTH) -> DataFrame:
     """Sliding count window per sensor: on every ``slide``-th reading (by seq),
     the mean temperature of its last ``size`` readings (fewer at the start).
     Output: id, n, avg_temp."""
     base = readings.select("seq", "id", "temp")
-    cut = [] if policy.hot_rows is None else hot_keys(base, "id", policy)
-    numbered = with_running(base, "id", ["seq"], [Running("n", "count")], policy=policy, cut=cut)
-    framed = with_previous(numbered, "id", ["seq"], "temp", size - 1, out="_prev", policy=policy, cut=cut)
+    numbered = with_running(base, "id", ["seq"], [Running("n", "count")], width=width)
+    framed = with_previous(numbered, "id", ["seq"], "temp", size - 1, out="_prev", width=width)
     cnt = F.size("_prev") + 1
     total = F.aggregate("_prev", F.lit(0.0), lambda acc, x: acc + x) + F.col("temp")
     return (framed.where(F.col("n") % slide == 0)

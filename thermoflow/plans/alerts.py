@@ -6,22 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow.operators import alerts
-from thermoflow.operators.ordered import DEFAULT_POLICY, SkewPolicy
+from thermoflow.operators.ordered import WIDTH
 from thermoflow.sources import read_readings, valid_readings
 
 
-def jump_alert(spark: SparkSession, data_dir: str, threshold: float = 10.0,
-               policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+def jump_alert(spark: SparkSession, data_dir: str, threshold: float = 10.0, width: int = WIDTH) -> DataFrame:
     """Sensors whose temperature changed by at least ``threshold`` between two
     consecutive valid readings (arrival order): seq, id, previous, current."""
-    return alerts.jump_alerts(valid_readings(read_readings(spark, data_dir)), threshold, policy)
+    return alerts.jump_alerts(valid_readings(read_readings(spark, data_dir)), threshold, width)
 
 
-def rising_alert(spark: SparkSession, data_dir: str, interval: int = 10,
-                 policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+def rising_alert(spark: SparkSession, data_dir: str, interval: int = 10, width: int = WIDTH) -> DataFrame:
     """Sensors whose temperature rose with no fall within ``interval`` seconds
     of event time: armed_seq, id, armed_at, fired_at."""
-    return alerts.rising_alerts(valid_readings(read_readings(spark, data_dir)), interval, policy=policy)
+    return alerts.rising_alerts(valid_readings(read_readings(spark, data_dir)), interval, width=width)
 
 
 def event_time_timer_fires(spark: SparkSession, data_dir: str, offset: int = 10) -> DataFrame:
@@ -33,12 +31,11 @@ def event_time_timer_fires(spark: SparkSession, data_dir: str, offset: int = 10)
             .agg(F.count(F.lit(1)).alias("registrations")))
 
 
-def jump_alert_hourly_counts(spark: SparkSession, data_dir: str, threshold: float = 10.0,
-                             policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+def jump_alert_hourly_counts(spark: SparkSession, data_dir: str, threshold: float = 10.0, width: int = WIDTH) -> DataFrame:
     """Jump alerts per sensor and UTC hour of the alerting reading's event
     time: id, window_start, n_alerts."""
     v = valid_readings(read_readings(spark, data_dir))
-    with_ts = alerts.jump_alerts(v, threshold, policy, extra=("ts",))
+    with_ts = alerts.jump_alerts(v, threshold, width, extra=("ts",))
     hour = F.col("ts") - F.pmod(F.col("ts"), F.lit(3600))
     return (with_ts.groupBy("id", F.timestamp_seconds(hour).alias("window_start"))
             .agg(F.count(F.lit(1)).alias("n_alerts")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow.operators import keyed_state
-from thermoflow.operators.ordered import DEFAULT_POLICY, SkewPolicy
+from thermoflow.operators.ordered import WIDTH
 from thermoflow.sources import read_readings, valid_readings
 
 
@@ -15,11 +15,10 @@ def running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_state.number_all(read_readings(spark, data_dir))
 
 
-def running_count_by_key(spark: SparkSession, data_dir: str,
-                         policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+def running_count_by_key(spark: SparkSession, data_dir: str, width: int = WIDTH) -> DataFrame:
     """Each sensor's readings numbered in seq order: seq, id, n."""
     r = read_readings(spark, data_dir).where(F.col("id").isNotNull())
-    return keyed_state.number_per_key(r, policy)
+    return keyed_state.number_per_key(r, width)
 
 
 def keyed_list_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +37,9 @@ def keyed_map_last_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_state.last_by_hour(valid_readings(read_readings(spark, data_dir)))
 
 
-def keyed_reduce_running_max(spark: SparkSession, data_dir: str,
-                             policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+def keyed_reduce_running_max(spark: SparkSession, data_dir: str, width: int = WIDTH) -> DataFrame:
     """Running maximum temperature per sensor, per reading: seq, id, max_temp."""
-    return keyed_state.running_max(valid_readings(read_readings(spark, data_dir)), policy)
+    return keyed_state.running_max(valid_readings(read_readings(spark, data_dir)), width)
 
 
 def latest_reading_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from thermoflow.functions import udfs
 from thermoflow.functions.strings import utf16_length
 from thermoflow.operators import changelog, routing
-from thermoflow.operators.ordered import DEFAULT_POLICY, SkewPolicy
+from thermoflow.operators.ordered import WIDTH
 from thermoflow.sources import read_readings, valid_readings
 
 READINGS_VIEW = "readings"
@@ -39,11 +39,10 @@ def group_count_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     return v.groupBy("id").agg(F.count(F.lit(1)).alias("cnt"), F.avg("temp").alias("avg_temp"))
 
 
-def group_count_avg_changelog(spark: SparkSession, data_dir: str,
-                              policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+def group_count_avg_changelog(spark: SparkSession, data_dir: str, width: int = WIDTH) -> DataFrame:
     """Per-sensor count and mean as withdraw/add messages in seq order:
     seq, is_add, id, cnt, avg_temp."""
-    return changelog.count_avg_changelog(valid_readings(read_readings(spark, data_dir)), policy)
+    return changelog.count_avg_changelog(valid_readings(read_readings(spark, data_dir)), width)
 
 
 def user_avg_per_sensor(spark: SparkSession, data_dir: str, salt: int = 64) -> DataFrame:

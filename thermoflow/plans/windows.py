@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow.operators import windows
-from thermoflow.operators.ordered import DEFAULT_POLICY, SkewPolicy
+from thermoflow.operators.ordered import WIDTH
 from thermoflow.sources import read_readings, valid_readings
 
 
@@ -14,18 +14,16 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_readings(read_readings(spark, data_dir))
 
 
-def over_rows_avg(spark: SparkSession, data_dir: str, preceding: int = 2,
-                  policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+def over_rows_avg(spark: SparkSession, data_dir: str, preceding: int = 2, width: int = WIDTH) -> DataFrame:
     """Count and mean of each reading and the two before it (event-time order):
     seq, id, ts, cnt, avg_temp."""
-    return windows.over_rows(_valid(spark, data_dir), preceding, policy)
+    return windows.over_rows(_valid(spark, data_dir), preceding, width)
 
 
-def count_window_avg(spark: SparkSession, data_dir: str, size: int = 10, slide: int = 2,
-                     policy: SkewPolicy = DEFAULT_POLICY) -> DataFrame:
+def count_window_avg(spark: SparkSession, data_dir: str, size: int = 10, slide: int = 2, width: int = WIDTH) -> DataFrame:
     """On every second reading of a sensor, the mean of its last ten:
     id, n, avg_temp."""
-    return windows.count_window_avg(_valid(spark, data_dir), size, slide, policy)
+    return windows.count_window_avg(_valid(spark, data_dir), size, slide, width)
 
 
 def tumble_count_avg(spark: SparkSession, data_dir: str, length: int = 10) -> DataFrame:
