@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from thermoflow.operators.alerts import SMALLEST_POSITIVE_DOUBLE, jump_alerts, rising_alerts
+from thermoflow.operators.alerts import SMALLEST_POSITIVE_DOUBLE, jump_alerts, rising_alerts, rising_runs
 from thermoflow.operators.ordered import WIDTH
 from thermoflow.sources import read_readings, valid_readings
 
@@ -76,3 +76,9 @@ def test_jump_is_inclusive(spark, rows, expected):
 def test_rising_rules(spark, rows, fired):
     got = [r["fired_at"] for r in rising_alerts(readings(spark, rows)).collect()]
     assert sorted(got) == fired
+
+
+def test_sensor_stuck_at_one_value_gives_a_short_run(spark):
+    rows = readings(spark, [(0, 1.0), (5, 2.0), *[(k, 2.0) for k in range(6, 500)], (7, 3.0), (8, 1.0), (9, 1.0)])
+    assert max(len(r.rows) for r in rising_runs(rows).collect()) == 4
+    assert collect(rising_alerts(rows)) == model_rising([tuple(r) for r in rows.collect()])

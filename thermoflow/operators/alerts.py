@@ -48,10 +48,19 @@ def rising_alerts(readings: DataFrame, interval: int = 10,
     deadline still pending after the sensor's last reading fires.
 
     Falls reset all state, so each stretch of readings up to and including a
-    fall (a *run*) is independent: runs are numbered with a running count of
-    falls, grouped, and folded in the JVM with ``aggregate``. This splits even
-    the busiest sensor into many small groups. Columns: armed_seq, id,
-    armed_at, fired_at.
+    fall (a *run*) is independent and folded in the JVM with ``aggregate``.
+    Columns: armed_seq, id, armed_at, fired_at.
+    """
+    return fold_rising_runs(rising_runs(readings, initial_last, width), interval)
+
+
+def rising_runs(readings: DataFrame, initial_last: float = SMALLEST_POSITIVE_DOUBLE,
+                width: int = WIDTH) -> DataFrame:
+    """The rises and falls of each stretch up to a fall: id, run, rows.
+
+    Readings equal to the one before only move the clock. The largest time of
+    such readings passes to the next rise or fall as its ``clock``, so a sensor
+    that stays at one value, however long, adds nothing to the list.
     """
     base = readings.select("seq", "id", "ts", "temp")
     with_prev = with_previous(base, "id", ["seq"], "temp", 1, out="_prev", width=width)
@@ -60,15 +69,21 @@ def rising_alerts(readings: DataFrame, interval: int = 10,
                .withColumn("rise", F.col("temp") > last)
                .withColumn("fall", F.col("temp") < last)
                .withColumn("_fall_n", F.col("fall").cast("int"))
+               .withColumn("_change_n", (F.col("rise") | F.col("fall")).cast("int"))
                .drop("_prev"))
     numbered = with_running(flagged, "id", ["seq"],
-                            [Running("_falls_before", "sum", "_fall_n", inclusive=False)],
+                            [Running("_falls", "sum", "_fall_n", inclusive=False),
+                             Running("_changes", "sum", "_change_n", inclusive=False)],
                             width=width)
-    runs = (numbered
-            .withColumn("run", F.coalesce(F.col("_falls_before"), F.lit(0)))
-            .groupBy("id", "run")
-            .agg(F.sort_array(F.collect_list(F.struct("seq", "ts", "rise", "fall"))).alias("rows")))
-    return fold_rising_runs(runs, interval)
+    # A change has the same number of changes before it as the equal readings it follows.
+    changed = F.col("_change_n") == 1
+    changes = (numbered
+               .groupBy("id", F.coalesce("_falls", F.lit(0)).alias("run"), F.coalesce("_changes", F.lit(0)).alias("_c"))
+               .agg(F.max(F.when(changed, F.col("seq"))).alias("seq"), F.max(F.when(changed, F.col("ts"))).alias("ts"),
+                    F.max("ts").alias("clock"), F.max("rise").alias("rise"), F.max("fall").alias("fall"))
+               .where(F.col("seq").isNotNull()))
+    return (changes.groupBy("id", "run")
+            .agg(F.sort_array(F.collect_list(F.struct("seq", "ts", "clock", "rise", "fall"))).alias("rows")))
 
 
 def fold_rising_runs(runs: DataFrame, interval: int) -> DataFrame:
@@ -85,7 +100,7 @@ def fold_rising_runs(runs: DataFrame, interval: int) -> DataFrame:
     )
 
     def step(acc, r):
-        fire = acc["deadline"].isNotNull() & (r["ts"] > acc["deadline"])
+        fire = acc["deadline"].isNotNull() & (r["clock"] > acc["deadline"])
         fired = F.when(fire, F.concat(acc["fired"], F.array(F.struct(
             acc["armed_seq"].alias("armed_seq"), acc["armed_at"].alias("armed_at")))))\
             .otherwise(acc["fired"])

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermoflow.operators.ordered import WIDTH, Running, with_global_running, with_running
+from thermoflow.operators.ordered import WIDTH, Running, with_global_running, with_previous, with_running
 
 
 def number_all(readings: DataFrame, range_width: int = 1_000_000) -> DataFrame:
@@ -66,3 +66,21 @@ def recent(readings: DataFrame, n: int = 10) -> DataFrame:
     rows = readings.withColumn("_n", F.row_number().over(last)).where(F.col("_n") <= n)
     temps = F.transform(F.sort_array(F.collect_list(F.struct("seq", "temp"))), lambda r: r["temp"])
     return rows.groupBy("id").agg(temps.alias("temps"))
+
+
+def unforgotten(readings: DataFrame, idle: int = 600, width: int = WIDTH) -> DataFrame:
+    """State per sensor that is forgotten after ``idle`` seconds without a reading,
+    as left at the end of input: id, cnt, last_temp.
+
+    The clock is the largest ts of all readings so far. Where it moved by ``idle``
+    or more between two readings of a sensor, its count starts afresh.
+    """
+    timed = with_global_running(readings.select("seq", "id", "ts", "temp"), "seq", [Running("clock", "max", "ts")], width)
+    before = F.try_element_at("_before", F.lit(1))
+    framed = with_previous(timed.drop("ts"), "id", ["seq"], "clock", 1, out="_before", width=width)
+    starts = (framed.where(before.isNull() | (F.col("clock") - before >= idle))
+              .groupBy("id").agg(F.max("seq").alias("_start")))
+    end = readings.agg(F.max("ts")).scalar()
+    return (timed.join(starts, "id").where("seq >= _start").groupBy("id")
+            .agg(F.count(F.lit(1)).alias("cnt"), F.max_by("temp", "seq").alias("last_temp"), F.max("clock").alias("clock"))
+            .where(end - F.col("clock") < idle).select("id", "cnt", "last_temp"))

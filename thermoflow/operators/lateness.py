@@ -64,3 +64,27 @@ def drop_closed_windows(readings: DataFrame, length: int, delay: int,
     start = window_start("ts", length)
     return (wm.withColumn("window_start", start)
               .where(F.col("wm_before").isNull() | (F.col("window_start") + length > F.col("wm_before"))))
+
+
+def missed_by_windows(readings: DataFrame, length: int, delay: int, range_width: int = 1_000_000) -> DataFrame:
+    """Windows that were published without some of their readings, because these
+    came after the watermark had closed them: id, window_end, the published count
+    and mean (0 and null if never published), the complete count and mean."""
+    wm = with_watermark_before(readings, delay, range_width=range_width)
+    end = window_start("ts", length) + F.lit(length)
+    in_time = F.col("wm_before").isNull() | (F.col("_end") > F.col("wm_before"))
+    published = F.when(in_time, F.col("temp"))
+    counted = wm.withColumn("_end", end).groupBy("id", "_end").agg(
+        F.count(published).alias("published_cnt"), F.avg(published).alias("published_avg"),
+        F.count("temp").alias("complete_cnt"), F.avg("temp").alias("complete_avg"))
+    return (counted.where("complete_cnt > published_cnt")
+            .select("id", F.timestamp_seconds("_end").alias("window_end"),
+                    "published_cnt", "published_avg", "complete_cnt", "complete_avg"))
+
+
+def corrected_windows(published: DataFrame, missed: DataFrame) -> DataFrame:
+    """``published`` windows (id, window_end, cnt, avg_temp) with the complete values
+    of ``missed`` put in, and the windows that were never published added."""
+    complete = missed.select("id", "window_end", F.col("complete_cnt").alias("cnt"),
+                             F.col("complete_avg").alias("avg_temp"))
+    return published.join(missed, ["id", "window_end"], "left_anti").unionByName(complete)

@@ -100,3 +100,20 @@ def with_prefix(messages: DataFrame, prefix: str, value_col: str = "value") -> D
     """Rows whose value starts with ``prefix``, compared character by character
     (case-sensitive, no trimming). Null values never match."""
     return messages.where(F.col(value_col).startswith(prefix))
+
+
+def audit_delivery(messages: DataFrame) -> DataFrame:
+    """What each partition of the topic delivered: topic_partition, first_offset,
+    last_offset, n_messages, n_copies, n_missing, n_valid, n_invalid.
+
+    Copies of a message count once, but for ``n_copies``; offsets that no row
+    has between the first and the last are missing."""
+    valid = F.col("reason").isNull().cast("int")
+    per_message = (with_parsed_reading(messages).groupBy("topic_partition", "msg_offset")
+                   .agg(F.count(F.lit(1)).alias("n"), F.max(valid).alias("valid")))
+    span = F.max("msg_offset") - F.min("msg_offset") + 1
+    n = F.count(F.lit(1))
+    return per_message.groupBy("topic_partition").agg(
+        F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset"), n.alias("n_messages"),
+        (F.sum("n") - n).alias("n_copies"), (span - n).alias("n_missing"), F.sum("valid").alias("n_valid"),
+        (n - F.sum("valid")).alias("n_invalid"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow.operators import lateness, windows
+from thermoflow.session import new_run_dir
 from thermoflow.sources import read_readings, valid_readings
 
 WINDOW, DELAY, LATENESS = 15, 2, 60
@@ -76,3 +77,17 @@ def ascending_watermark_count(spark: SparkSession, data_dir: str, length: int =
     id, window_start, window_end, cnt."""
     kept = lateness.drop_closed_windows(_valid(spark, data_dir), length, 0)
     return windows.tumbling(kept, length, F.count(F.lit(1)).alias("cnt"))
+
+
+def correct_published_windows(spark: SparkSession, data_dir: str, length: int = 10, delay: int = DELAY) -> DataFrame:
+    """Windows published without their late readings, and their complete values:
+    id, window_end, published_cnt, published_avg, complete_cnt, complete_avg.
+
+    Writes the published window table with these values put in to a new folder
+    (``windows``), and the corrections beside it."""
+    folder = new_run_dir(spark, "corrected-windows")
+    lateness.missed_by_windows(_valid(spark, data_dir), length, delay).write.parquet(f"{folder}/corrections")
+    missed = spark.read.parquet(f"{folder}/corrections")
+    published = streaming_tumble_count_avg(spark, data_dir, length, delay)
+    lateness.corrected_windows(published, missed).write.parquet(f"{folder}/windows")
+    return missed

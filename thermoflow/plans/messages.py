@@ -65,3 +65,9 @@ def topic_count_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, count and mean temperature of its distinct valid messages."""
     parsed = parsing.dedupe_messages(parsing.parse_readings(read_messages(spark, data_dir)))
     return parsed.groupBy("id").agg(F.count(F.lit(1)).alias("cnt"), F.avg("temp").alias("avg_temp"))
+
+
+def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition of the topic: offsets, messages, copies, gaps, and how many
+    values parse."""
+    return parsing.audit_delivery(read_messages(spark, data_dir))

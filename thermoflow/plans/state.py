@@ -45,3 +45,9 @@ def keyed_reduce_running_max(spark: SparkSession, data_dir: str, width: int = WI
 def latest_reading_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest valid reading of each sensor by arrival: id, seq, ts, temp."""
     return keyed_state.latest(valid_readings(read_readings(spark, data_dir)))
+
+
+def keyed_state_ttl(spark: SparkSession, data_dir: str, idle: int = 600, width: int = WIDTH) -> DataFrame:
+    """Count and last temperature of the sensors not yet forgotten at the end of
+    input; ``idle`` seconds without a reading forget a sensor: id, cnt, last_temp."""
+    return keyed_state.unforgotten(valid_readings(read_readings(spark, data_dir)), idle, width)
