@@ -33,6 +33,8 @@ PARTS = 64
 TOGETHER = 1 << 6
 #: Encoded words that a task remembers before it starts afresh.
 REMEMBERED = 1_000_000
+#: Documents that a task hands on at a time.
+SENT = 512
 
 _WORDS = "chunk long, part int, words binary, n binary, at binary"
 _IDS = "chunk long, part int, words binary, n binary, at binary, size binary, ids binary"
@@ -159,26 +161,31 @@ def _reassemble(rows: pa.Table) -> pa.Table:
     rows = rows.to_pylist()
     head = next(r for r in rows if r["part"] < 0)
     ends, docs = _unpacked(head["n"]), json.loads(zstandard.decompress(head["words"]))
-    size = np.zeros(ends[-1], np.int64)
-    parts = []
-    for r in rows:
-        if r["part"] >= 0:
-            times, sizes = _unpacked(r["n"]), _unpacked(r["size"])
-            at = _joined_positions(times, _unpacked(r["at"]))
-            word = np.repeat(np.arange(len(times)), times)
-            size[at] = sizes[word]
-            parts.append((at, word, sizes, _unpacked(r["ids"])))
-    stops = np.cumsum(size)
-    ids = np.zeros(stops[-1] if len(stops) else 0, np.int32)
-    for at, word, sizes, codes in parts:
+
+    def placed() -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
+        """Each part with the positions of its words, and the word at each. Read twice
+        rather than held, since all parts together are many times the ids."""
+        for r in rows:
+            if r["part"] >= 0:
+                times = _unpacked(r["n"])
+                yield r, _joined_positions(times, _unpacked(r["at"])), np.repeat(np.arange(len(times)), times)
+
+    stops = np.zeros(ends[-1], np.int64)
+    for r, at, word in placed():
+        stops[at] = _unpacked(r["size"])[word]
+    np.cumsum(stops, out=stops)
+    ids = np.zeros(stops[-1] if len(stops) else 0, "<i4")
+    for r, at, word in placed():
+        sizes = _unpacked(r["size"])
         n, first = sizes[word], (np.cumsum(sizes) - sizes)[word]
         inner = _ranges(n)
-        ids[np.repeat(stops[at] - n, n) + inner] = codes[np.repeat(first, n) + inner]
-    offsets = np.concatenate([[0], np.concatenate([[0], stops])[ends]]).astype(np.int32)
-    stored = ids.astype("<u4").tobytes()
-    return pa.table({"doc_id": pa.array(docs, pa.int64()),
-                     "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)),
-                     "stored": pa.array([stored[4 * a:4 * b] for a, b in zip(offsets, offsets[1:])], pa.binary())})
+        ids[np.repeat(stops[at] - n, n) + inner] = _unpacked(r["ids"])[np.repeat(first, n) + inner]
+    offsets = np.zeros(len(ends) + 1, np.int32)
+    offsets[1:][ends > 0] = stops[ends[ends > 0] - 1]
+    stored = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(4 * offsets), pa.py_buffer(ids)])
+    found = pa.table({"doc_id": pa.array(docs, pa.int64()),
+                      "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)), "stored": stored})
+    return pa.Table.from_batches(found.to_batches(max_chunksize=SENT), found.schema)
 
 
 def encode(documents: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame:
@@ -213,7 +220,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.full(max(ranks.values(), default=-1) + 1, None, dtype=object)
         table[list(ranks.values())] = list(ranks)
-        for batch in batches:
+        for batch in (whole.slice(at, SENT) for whole in batches for at in range(0, whole.num_rows, SENT)):
             column = batch.column(names.index("ids"))
             tokens = table[column.flatten().to_numpy(zero_copy_only=False)].tolist()
             ends = np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy()).tolist()
