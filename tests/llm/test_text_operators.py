@@ -82,17 +82,19 @@ def test_neighbours_of_nothing(spark):
     assert multi_index.neighbours(none, F.lit(True)).isEmpty()
 
 
-def test_recall_of_a_partial_search(spark, monkeypatch):
-    monkeypatch.setattr(multi_index, "VISITS", 40)
-    x = np.random.default_rng(2).normal(size=(3000, 16))
+def test_neighbours_in_many_blocks_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(multi_index, "BLOCK", 1000)
+    monkeypatch.setattr(multi_index, "CENTROIDS", 4)
+    x = np.random.default_rng(2).normal(size=(30_000, 32))
+    # Ten tight groups, whose queries skip most cells.
+    x[:2000] = np.repeat(x[:10], 200, axis=0) + 0.01 * x[:2000]
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
-    hit = 0
-    found = multi_index.neighbours(rows, F.col("vec_id") % 100 == 0, 10).groupBy("query_id").agg(
+    found = multi_index.neighbours(rows, F.col("vec_id") % 250 == 0, 10).groupBy("query_id").agg(
         F.collect_set("vec_id").alias("near")).collect()
+    assert len(found) == 120
     for r in found:
         order = np.argsort(-(x @ x[r.query_id]))
-        hit += len(set(order[order != r.query_id][:10].tolist()) & set(r.near))
-    assert len(found) == 30 and hit >= 0.9 * 300
+        assert set(r.near) == set(order[order != r.query_id][:10].tolist())
 
 
 def test_near_copies_are_grouped(spark, odd_documents):

@@ -1,14 +1,13 @@
-"""Approximate nearest neighbours with an inverted multi-index.
+"""Exact nearest neighbours with an inverted multi-index.
 
 Both halves of a vector are quantised on their own, so a pair of centroids
-names a cell. A query visits the cells in the order of their summed nearness to
-its halves, taken from a heap, until it has seen enough entries; those are then
-ranked by the exact inner product.
+names a cell. No entry of a cell can score more than the cell's centroids plus
+its radius allow. A query skips the cells that this bound keeps below ``k``
+scores it already knows, and ranks the rest by the exact inner product.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +18,8 @@ from pyspark.sql import functions as F
 from thermoflow.session import checkpoint_root
 from thermoflow.workers import ship_by_value
 
-#: Vectors that the centroids are fitted to at most; a hash of the ids picks them.
+#: Vectors that the centroids are fitted to at most, and that give a query its first
+#: scores; a hash of the ids picks them.
 FITTED = 20_000
 #: Centroids of each half.
 CENTROIDS = 32
@@ -27,8 +27,6 @@ CENTROIDS = 32
 BLOCK = 8192
 #: Queries that a block is compared with in one task.
 QUERIES = 8192
-#: A query visits this times the square root of the number of vectors.
-VISITS = 120
 
 
 def fit(halves: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
@@ -48,27 +46,6 @@ def nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmax(rows @ centres.T - (centres ** 2).sum(axis=1) / 2, axis=1)
 
 
-def visit(first: np.ndarray, second: np.ndarray, entries: np.ndarray, enough: int) -> list[int]:
-    """Cells in falling order of ``first[i] + second[j]`` until they hold ``enough``.
-
-    ``entries`` has the number of entries of cell (i, j).
-    """
-    a, b = np.argsort(-first, kind="stable"), np.argsort(-second, kind="stable")
-    x, y = first[a].tolist(), second[b].tolist()
-    a, b = a.tolist(), b.tolist()
-    heap, cells, seen = [(-x[0] - y[0], 0, 0)], [], 0
-    while heap and seen < enough:
-        _, i, j = heapq.heappop(heap)
-        if n := entries[a[i]][b[j]]:
-            cells.append(a[i] * len(b) + b[j])
-            seen += n
-        if j + 1 < len(y):
-            heapq.heappush(heap, (-x[i] - y[j + 1], i, j + 1))
-        if j == 0 and i + 1 < len(x):
-            heapq.heappush(heap, (-x[i + 1] - y[0], i + 1, 0))
-    return cells
-
-
 def neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """The ``k`` nearest other vectors of each query: ``query_id, rank, vec_id, score``.
 
@@ -92,24 +69,28 @@ def neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         return spark.createDataFrame([], result).withColumn("rank", F.lit(0)).select(
             "query_id", "rank", "vec_id", "score")
     rows = rows.filter(F.size("embedding") == width)
-    sample = np.array([r.embedding for r in rows.orderBy(F.xxhash64("vec_id")).limit(FITTED)
-                       .select("embedding").collect()])
+    known = rows.orderBy(F.xxhash64("vec_id")).limit(FITTED).select("vec_id", "embedding").collect()
+    sample_ids, sample = np.array([r.vec_id for r in known]), np.array([r.embedding for r in known])
     half = width // 2
     left, right = fit(sample[:, :half], CENTROIDS), fit(sample[:, half:], CENTROIDS)
+    # Row i * len(right) + j is the centre of cell (i, j).
+    centres = np.hstack([np.repeat(left, len(right), axis=0), np.tile(right, (len(left), 1))])
 
     def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
                 x = np.stack(frame["embedding"])
-                yield frame.assign(cell=nearest(x[:, :half], left) * len(right) + nearest(x[:, half:], right))
-
-    index = rows.mapInPandas(assign, "vec_id long, embedding array<double>, is_query boolean, cell int").checkpoint()
-    # One number for each pair of centroids.
-    sizes = np.zeros(len(left) * len(right), int)
-    for r in index.groupBy("cell").count().collect():
-        sizes[r.cell] = r["count"]
-    enough = max(50 * k, int(VISITS * sizes.sum() ** 0.5))
-    entries = sizes.reshape(len(left), len(right)).tolist()
+                cell = nearest(x[:, :half], left) * len(right) + nearest(x[:, half:], right)
+                yield frame.assign(cell=cell, off=np.linalg.norm(x - centres[cell], axis=1),
+                                   norm=np.linalg.norm(x, axis=1))
+
+    index = rows.mapInPandas(assign, (
+        "vec_id long, embedding array<double>, is_query boolean, cell int, off double, norm double")).checkpoint()
+    # A few numbers for each pair of centroids.
+    sizes, radius, longest = np.zeros(len(centres), int), np.zeros(len(centres)), 0.0
+    for r in index.groupBy("cell").agg(
+            F.count("*").alias("n"), F.max("off").alias("off"), F.max("norm").alias("norm")).collect():
+        sizes[r.cell], radius[r.cell], longest = r.n, r.off, max(longest, r.norm)
     # Cells lie one after the other in blocks; a cell that spans several is dealt to them by id.
     ends = np.cumsum(sizes)
     first, last = (ends - sizes) // BLOCK, np.maximum(ends - 1, 0) // BLOCK
@@ -121,25 +102,23 @@ def neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         for frame in frames:
             out = []
             for query, x in zip(frame["vec_id"], frame["embedding"]):
-                reached: dict[int, list[int]] = {}
-                for cell in visit(left @ x[:half], right @ x[half:], entries, enough):
-                    for block in range(first[cell], last[cell] + 1):
-                        reached.setdefault(block, []).append(cell)
-                out += [(block, query, x, asked) for block, asked in reached.items()]
-            yield pd.DataFrame(out, columns=["block", "query_id", "embedding", "cells"])
+                scores = np.where(sample_ids == query, -np.inf, sample @ x)
+                norm = np.linalg.norm(x)
+                # The k-th best of some vectors is at most the k-th best of all; the margin covers rounding.
+                least = np.partition(scores, -k)[-k] - 1e-9 * (1 + norm * longest) if len(scores) >= k else -np.inf
+                # Written as "not below", so that scores that overflow skip nothing.
+                near = np.flatnonzero((sizes > 0) & ~(centres @ x + norm * radius < least))
+                reached = {block for cell in near for block in range(first[cell], last[cell] + 1)}
+                out += [(block, query, x, least) for block in reached]
+            yield pd.DataFrame(out, columns=["block", "query_id", "embedding", "least"])
 
     def search(block: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
         if len(block) and len(queries):
-            ids, cell, x = block["vec_id"].to_numpy(), block["cell"].to_numpy(), np.stack(block["embedding"])
-            for query, q, asked in zip(queries["query_id"], queries["embedding"], queries["cells"]):
-                wanted = np.zeros(len(sizes), bool)
-                wanted[asked] = True
-                at = np.flatnonzero(wanted[cell] & (ids != query))
+            ids, x = block["vec_id"].to_numpy(), np.stack(block["embedding"])
+            for query, q, least in zip(queries["query_id"], queries["embedding"], queries["least"]):
+                at = np.flatnonzero(~(x @ q < least) & (ids != query))
                 # Summed row by row, so that equal vectors have equal scores.
-                rough = x[at] @ q
-                if len(at) > k:
-                    at = at[rough >= np.partition(rough, -k)[-k] - 1e-9 * (1 + np.abs(rough).max())]
                 score = (x[at] * q).sum(axis=1)
                 best = np.lexsort((ids[at], -score))[:k]
                 found.append(pd.DataFrame({"query_id": query, "vec_id": ids[at][best], "score": score[best]}))
@@ -147,10 +126,10 @@ def neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
 
     part = F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int")
     queries = index.filter("is_query").mapInPandas(
-        route, "block int, query_id long, embedding array<double>, cells array<int>").withColumn("part", part)
+        route, "block int, query_id long, embedding array<double>, least double").withColumn("part", part)
     span = F.col("last") - F.col("first") + 1
     blocks = (index.join(F.broadcast(cells), "cell")
-              .select("vec_id", "embedding", "cell",
+              .select("vec_id", "embedding",
                       (F.col("first") + F.pmod(F.xxhash64("vec_id"), span)).cast("int").alias("block"),
                       F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")))
     found = (blocks.groupBy("block", "part").cogroup(queries.groupBy("block", "part")).applyInPandas(search, result))
