@@ -204,6 +204,26 @@ def test_license_notices(odd_documents):
     assert licenses.scan_licenses(odd_documents).filter("size(notices) > 0").isEmpty()
 
 
+@pytest.mark.parametrize("text, names", [
+    ("All rights reserved.", ["LicenseRef-All-Rights-Reserved"]),
+    ("Released under the BSD License", ["LicenseRef-BSD"]),
+    ("Licensed under CC BY 4.0", ["CC-BY-4.0"]),
+    ("Licensed under CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
+    ("Licensed under CC BY-SA 4.0", ["CC-BY-SA-4.0"]),
+    ("This work is licensed under the GNU General Public License, version 2", ["GPL-2.0"]),
+    ("under the terms of the GNU Lesser General Public License, version 2.1", ["LGPL-2.1"]),
+    ("Licensed under the GNU Affero General Public License v3", ["AGPL-3.0"]),
+])
+def test_license_names_are_told_apart(text, names):
+    assert [f["license"] for f in licenses.find_notices(f"Some words. {text}. More words.")] == names
+
+
+def test_whole_license_texts():
+    for name, words, _ in licenses.TEMPLATES[-11:]:
+        found = licenses.find_notices("before " + " ".join(words) + " after")
+        assert (name, 1.0, 1, len(words)) in [tuple(f.values()) for f in found]
+
+
 def test_patience_alignment_is_in_order():
     a, b = "a b c x d e f".split(), "q a b x c d d f".split()
     pairs = licenses.patience(a, b)

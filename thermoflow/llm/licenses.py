@@ -11,29 +11,78 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from importlib.resources import files
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from thermoflow.workers import ship_by_value
 
-#: Wording of notices, by SPDX identifier.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
+_WORD = re.compile(r"[^\W_]+")
+
+#: Names of licenses in notices, by SPDX identifier.
+NAMES = {
+    "Apache-2.0": ["Apache License Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License"],
+    "LicenseRef-BSD": ["BSD License"],
+    "MPL-2.0": ["Mozilla Public License v. 2.0", "Mozilla Public License Version 2.0", "Mozilla Public License 2.0"],
+} | {
+    f"{short}-{version}": [f"GNU {name} {v}" for v in (f"version {said}", f"v{said}")]
+    + [f"{short} version {said}", f"{short} v{said}", f"{short}v{said}"]
+    for short, name, versions in (
+        ("GPL", "General Public License", ("2.0", "3.0")), ("AGPL", "Affero General Public License", ("3.0",)),
+        ("LGPL", "Lesser General Public License", ("2.1", "3.0")))
+    for version in versions for said in [version.removesuffix(".0")]
+} | {
+    f"CC-{short}-{version}": [f"CC {short} {version}", f"Creative Commons {name} {version}"]
+    for short, name in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+        ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+    for version in ("2.0", "2.5", "3.0", "4.0")
+}
+#: What stands before a name.
+OPENINGS = ("Licensed under", "Licensed under the", "Released under the", "This work is licensed under the",
+            "This work is licensed under a", "under the terms of the", "under the")
+#: Other wording. The words in brackets tell licenses apart: they must all stand in the text, side by side.
+WORDING = (
+    ("LicenseRef-All-Rights-Reserved", "[All rights reserved]"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are "
-                     "permitted provided that the following conditions are met"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the "
-                "GNU General Public License as published by the Free Software Foundation; either version 2"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("LicenseRef-BSD", "Redistribution and use in source and binary forms, with or without modification, are "
+                       "permitted provided that the following conditions are met"),
+    *((f"{short}-{version}", "This program is free software; you can redistribute it and/or modify it under the terms "
+       f"of the [GNU {name} Public License] as published by the Free Software Foundation; either [version {said}]")
+      for short, name, version, said in (
+          ("GPL", "General", "2.0", "2"), ("GPL", "General", "3.0", "3"), ("AGPL", "Affero General", "3.0", "3"),
+          ("LGPL", "Lesser General", "2.1", "2.1"), ("LGPL", "Lesser General", "3.0", "3"))),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]"),
 )
 
-_WORD = re.compile(r"[^\W_]+")
+
+def template(name: str, text: str) -> tuple[str, list[str], list[tuple[int, int]]]:
+    """``(license, words, spans of the words in brackets)``."""
+    words, spans = [], []
+    for n, part in enumerate(re.split(r"[\[\]]", text)):
+        start = len(words)
+        words += _WORD.findall(part.lower())
+        if n % 2:
+            spans.append((start, len(words)))
+    return name, words, spans
+
+
+#: Notices by name, other wording, and whole license texts.
+TEMPLATES = [
+    *(template(name, f"{opening} [{said}]") for name, listed in NAMES.items() for said in listed for opening in OPENINGS),
+    *(template(*wording) for wording in WORDING),
+    *((f.name.removesuffix(".txt"), _WORD.findall(f.read_text("utf-8").lower()), [])
+      for f in sorted((files("thermoflow.llm") / "license_texts").iterdir(), key=lambda f: f.name)),
+]
+#: The distinct words of each template, and those in brackets.
+_DISTINCT = [(set(words), {w for a, b in spans for w in words[a:b]}) for _, words, spans in TEMPLATES]
 
 
 def patience(a: list[str], b: list[str]) -> list[tuple[int, int]]:
@@ -83,22 +132,34 @@ def find_notices(text: str | None, least: float = 0.8) -> list[dict]:
     for i, w in enumerate(words):
         places.setdefault(w, []).append(i)
     found = []
-    for name, template in TEMPLATES:
-        wanted = _WORD.findall(template.lower())
-        present = [w for w in set(wanted) if w in places]
-        if len(present) < least * len(set(wanted)):
+    for (name, wanted, spans), (distinct, telling) in zip(TEMPLATES, _DISTINCT):
+        if not telling <= places.keys():
+            continue
+        present = [w for w in distinct if w in places]
+        if len(present) < least * len(distinct):
             continue
+        size, counts, tried = len(wanted), Counter(wanted), set()
+        # Windows of long templates begin and end at few places, so that most seeds share one.
+        step = size if size > 100 else 1
         # A notice may lack some words, so the rarest of each possible rest is tried.
-        missing = len(wanted) - int(least * len(wanted)) + 1
+        missing = size - int(least * size) + 1
         for seed_word in sorted(present, key=lambda w: (len(places[w]), w))[:missing]:
             at = places[seed_word]
             for before, seed, after in zip([-1, *at], at, [*at[1:], len(words)]):
                 # The seed word is unique between its neighbours, so copies side by side stay apart.
-                start = max(before + 1, seed - 2 * len(wanted))
-                pairs = patience(wanted, words[start:min(after, seed + 2 * len(wanted))])
-                if len(pairs) >= least * len(wanted) and pairs[-1][1] - pairs[0][1] < 2 * len(wanted):
-                    found.append((len(pairs), len(pairs) / len(wanted), name,
-                                  start + pairs[0][1], start + pairs[-1][1]))
+                start = max(before + 1, (seed - 2 * size) // step * step)
+                end = min(after, -(-(seed + 2 * size) // step) * step)
+                if end - start < least * size or (start, end) in tried:
+                    continue
+                tried.add((start, end))
+                window = words[start:end]
+                if (counts & Counter(window)).total() < least * size:
+                    continue
+                pairs = patience(wanted, window)
+                place = dict(pairs)
+                if (len(pairs) >= least * size and pairs[-1][1] - pairs[0][1] < 2 * size
+                        and all(place.get(i, -size) - place.get(a, size) == i - a for a, b in spans for i in range(a, b))):
+                    found.append((len(pairs), len(pairs) / size, name, start + pairs[0][1], start + pairs[-1][1]))
     kept: list[tuple] = []
     for notice in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
         if all(notice[4] < k[3] or notice[3] > k[4] for k in kept):
