@@ -196,6 +196,19 @@ def test_main_text(page, text):
     assert main_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("body", ["has-sidebar", "no-sidebar", "comments-open"])
+def test_main_text_in_several_containers(body):
+    # A made-up page without an article tag.
+    prose = "The river rose in the night, and by noon the lower road was closed. " * 4
+    menu = "".join(f"<li><a>{w}</a></li>" for w in ("Home", "News", "Sport", "Travel", "Contact"))
+    page = (f"<body class='{body}'><div><ul>{menu}</ul></div><div class='layout no-sidebar'>"
+            f"<div><h1>High water</h1></div><div><p>A short lead, for hurried readers.</p></div>"
+            f"<div>{f'<p>{prose}</p>' * 6}</div><div><p>By Friday, the road was open again.</p></div></div>"
+            f"<div class='sidebar'><p>Read this too, it is good.</p></div></body>")
+    assert main_text.main_text(page) == " ".join([
+        "High water", "A short lead, for hurried readers.", *[prose.strip()] * 6, "By Friday, the road was open again."])
+
+
 def test_license_notices(odd_documents):
     notice = "Licensed under the Apache License, Version 2.0."
     found = licenses.find_notices(f"x {notice} {notice}\nReleased under the MIT license")

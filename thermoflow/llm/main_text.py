@@ -3,8 +3,9 @@
 A page's text lies in blocks, each under a path of tags from the root. Text
 length and punctuation are summed over all blocks with the same path; the ratio
 to the number of blocks, smoothed over neighbouring blocks and fused into one
-score, is high where prose stands and low in menus and notices. The blocks that
-are kept are those under the paths of the best-scoring container.
+score, is high where prose stands and low in menus and notices. Kept are the
+blocks in article and main parts, or on pages without those, the blocks whose
+path reaches a share of the page's usual score, and their headings.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _HIDDEN = re.compile(r"""(?<![\w-])hidden(?![\w-])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 #: Tags that never hold a page's main text.
-BOILERPLATE_TAGS = {"head", "nav", "header", "footer", "aside", "form", "button", "menu", "dialog"}
-#: Words in class, id or role names of such parts.
+BOILERPLATE_TAGS = {"head", "nav", "header", "footer", "aside", "button", "menu", "dialog"}
+#: Words in class, id or role names of such parts. Like form tags, they can also stand
+#: around a whole page ("has-sidebar"), so they don't count on what holds most of the text.
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|nav|navbar|navigation|menu|sidebar"
     r"|header|footer|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|breadcrumbs?"
@@ -43,12 +45,17 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 _ENDS_P = {"p", "div", "ul", "ol", "dl", "table", "h1", "h2", "h3", "h4", "h5", "h6", "article", "section", "footer",
            "header", "nav", "aside", "form", "main", "blockquote", "pre", "figure", "hr"}
 _PUNCTUATION = re.compile(r"[.,;:!?。、，！？]")
+_HEADINGS = {(f"h{n}",) for n in range(1, 7)}
 _CONTAINERS = {"article", "main", "section", "div", "td", "body"}
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
-    """``(tag path, inside boilerplate, text)`` of each block, in page order."""
-    path: list[tuple[str, bool, int]] = []
+def blocks(page: str) -> Iterator[tuple[tuple[str, ...], set[int], str]]:
+    """``(tag path, marks, text)`` of each block, in page order.
+
+    Marks are the numbers of the elements around it whose names say boilerplate,
+    and 0 if a tag says so or the block is hidden.
+    """
+    path: list[tuple[str, int | None, int]] = []
     text: list[str] = []
     end = n = 0
 
@@ -57,7 +64,7 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
         text.clear()
         outer = [x for x in path if x[0] not in INLINE]
         return (tuple(f"{tag}#{k}" if tag in _CONTAINERS else tag for tag, _, k in outer),
-                any(x[1] for x in path), words) if words else None
+                {x[1] for x in path} - {None}, words) if words else None
 
     for m in _TOKEN.finditer(page):
         text.append(page[end:m.start()])
@@ -76,8 +83,8 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
                 del path[at:]
             names = " ".join(filter(None, (x for g in _NAMES.findall(m[4]) for x in g)))
             n += 1
-            path.append((tag, tag in BOILERPLATE_TAGS or bool(BOILERPLATE_NAMES.search(names))
-                         or bool(_HIDDEN.search(m[4])), n))
+            named = tag == "form" or tag not in ("html", "body") and BOILERPLATE_NAMES.search(names)
+            path.append((tag, 0 if tag in BOILERPLATE_TAGS or _HIDDEN.search(m[4]) else n if named else None, n))
     text.append(page[end:])
     if found := block():
         yield found
@@ -85,7 +92,13 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
 
 def main_text(page: str | None, threshold: float = 0.1) -> str:
     """The main text of a page, blocks joined by a space; empty if it has none."""
-    kept = [(path, words) for path, off, words in blocks(page or "") if not off]
+    shown = [b for b in blocks(page or "") if 0 not in b[1]]
+    held: dict[int, int] = defaultdict(int)
+    for _, marks, words in shown:
+        for mark in marks:
+            held[mark] += len(words)
+    most = sum(len(words) for *_, words in shown) / 2
+    kept = [(path, words) for path, marks, words in shown if all(held[m] > most for m in marks)]
     if not kept:
         return ""
     length, marks, times = defaultdict(int), defaultdict(int), defaultdict(int)
@@ -101,12 +114,22 @@ def main_text(page: str | None, threshold: float = 0.1) -> str:
         for part in path:
             if "#" in part:
                 score[part] += s
-    # The innermost container that still has nearly all of the fused score, and an
-    # article or main part before any other.
-    named = [c for c in score if c.startswith(("article#", "main#")) and score[c] > threshold * total]
-    whole = [c for c in score if score[c] >= (1 - threshold) * total]
-    chosen = set(named) or {max(whole, key=lambda c: int(c.split("#")[1]))} if named or whole else None
-    return " ".join(words for path, words in kept if chosen is None or chosen.intersection(path))
+    named = {c for c in score if c.startswith(("article#", "main#")) and score[c] > threshold * total}
+    if named:
+        return " ".join(words for path, words in kept if named.intersection(path))
+    fused: dict[tuple, float] = defaultdict(float)
+    for (path, _), s in zip(kept, smooth):
+        fused[path] += s / times[path]
+    # The usual score is that of the page's average character.
+    usual = sum(fused[p] * len(words) for p, words in kept) / sum(length.values())
+    text, wanted = [], False
+    for path, words in reversed(kept):
+        # The page's title is always kept, other headings with the text they stand over.
+        if path[-1:] not in _HEADINGS:
+            wanted = fused[path] >= threshold * usual
+        if wanted or path[-1:] == ("h1",):
+            text.append(words)
+    return " ".join(reversed(text))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
