@@ -1,9 +1,9 @@
-"""Byte-level BPE encoding and decoding, each distinct word encoded once.
+"""Byte-level BPE encoding and decoding by distinct words.
 
 Documents are cut into pre-tokens, here called words. A chunk of documents sends
 each of its distinct words once, with the positions where it stands, to the task
-that encodes words of that hash; the ids come back to the chunk and are put at
-their positions. Decoding looks every id up in the table of token bytes.
+that encodes words of that hash, once for each group of input partitions; the ids
+come back to the chunk and are put at their positions. Decoding looks every id up in the table of token bytes.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import base64
 import json
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -126,11 +126,9 @@ def _cut(pattern: str):
     return cut
 
 
-def _encode_words(ranks: dict[bytes, int], pattern: str):
+def _encode_words(load: Callable[[], Callable[[str], list[int]]]):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        bpe = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        encode_word = load()
         known: dict[bytes, list[int]] = {}
         for batch in batches:
             sizes, found = [], []
@@ -142,7 +140,7 @@ def _encode_words(ranks: dict[bytes, int], pattern: str):
                     if (code := known.get(word)) is None:
                         if len(known) >= REMEMBERED:
                             known.clear()
-                        code = known[word] = bpe.encode_ordinary(word.decode())
+                        code = known[word] = encode_word(word.decode())
                     size.append(len(code))
                     ids += code
                 sizes.append(_packed(np.array(size, np.int64)))
@@ -188,6 +186,20 @@ def _reassemble(rows: pa.Table) -> pa.Table:
     return pa.Table.from_batches(found.to_batches(max_chunksize=SENT), found.schema)
 
 
+def encode_by_word(documents: DataFrame, pattern: str, load: Callable[[], Callable[[str], list[int]]]) -> DataFrame:
+    """``(doc_id, ids, stored)`` of ``documents`` (``doc_id, text``, not null), encoded word by word.
+
+    The matches of ``pattern`` are the words; together they are the whole text.
+    ``load`` is called once in each task and returns what turns a word into ids.
+    """
+    ship_by_value()
+    group = F.floor(F.shiftright("chunk", 32) / TOGETHER)
+    return (documents.mapInArrow(_cut(pattern), _WORDS)
+            .repartition("part", group)
+            .mapInArrow(_encode_words(load), _IDS)
+            .groupBy("chunk").applyInArrow(_reassemble, "doc_id long, ids array<int>, stored binary"))
+
+
 def encode(documents: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame:
     """Token ids of every whole text: ``(doc_id, ids, stored)``, one row per document.
 
@@ -199,13 +211,12 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataF
     encoded separately. There are no special tokens: their strings are text.
     A null or empty text has no ids. Repeated rows are each encoded.
     """
-    ship_by_value()
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    group = F.floor(F.shiftright("chunk", 32) / TOGETHER)
-    return (texts.mapInArrow(_cut(pattern), _WORDS)
-            .repartition("part", group)
-            .mapInArrow(_encode_words(ranks, pattern), _IDS)
-            .groupBy("chunk").applyInArrow(_reassemble, "doc_id long, ids array<int>, stored binary"))
+    def load() -> Callable[[str], list[int]]:
+        import tiktoken
+
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    return encode_by_word(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), pattern, load)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

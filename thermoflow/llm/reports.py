@@ -13,14 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow.llm import (
+    align,
     bpe,
     decontaminate,
     licenses,
     main_text,
     multi_index,
     near_copies,
+    pieces,
     pseudonyms,
     repeats,
+    resample,
     shards,
     toxicity,
 )
@@ -114,3 +117,29 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.learn(documents, table(spark, data_dir, "labels").filter(~held_out()))
     return toxicity.score(documents, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that they resemble the benchmark's texts."""
+    drawn = resample.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in each document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    found = align.align_and_weigh(table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                  os.path.join(folder, "piece_bpe_32k.model"))
+    n_links = F.size("links").cast("long")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "n_best",
+                        "count_sum", digest.alias("groups_sha256"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids, and of the text decoded from them."""
+    model = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    coded = pieces.decode(pieces.encode(table(spark, data_dir, "documents"), model), model)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
