@@ -133,7 +133,7 @@ def test_alignment_equals_plain_version(spark, texts, folder, monkeypatch):
     highest: defaultdict = defaultdict(int)
     for (_, b), n in count.items():
         highest[b] = max(highest[b], n)
-    monkeypatch.setattr(align, "PIECE", 100)
+    monkeypatch.setattr(align, "REMEMBERED", 100)
     rows = spark.createDataFrame([(i, t, 0) for i, t in texts], "doc_id long, text string, links int").repartition(3)
     got = {r.doc_id: (r.n_a, r.n_b, r.groups, len(r.links), r.n_best, r.count_sum)
            for r in align.align_and_weigh(rows, *files).collect()}

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,12 +23,12 @@ from pyspark.sql import functions as F
 from thermoflow.session import new_run_dir
 from thermoflow.workers import ship_by_value
 
-#: Characters of a text that are encoded at a time.
-PIECE = 1 << 18
+#: Words whose ids a task remembers before it starts afresh.
+REMEMBERED = 500_000
 #: Documents that a task hands on at a time.
 SENT = 128
-#: A place where neither tokenizer has a token that goes on: a space between two letters.
-_BETWEEN = re.compile(r"(?<=[^\W\d_]) (?=[^\W\d_])")
+#: A place where neither tokenizer has a token that goes on: a single space between other characters.
+_BETWEEN = re.compile(r" (?<=\S )(?=\S)")
 
 _ALIGNED = "doc_id long, n_a long, n_b long, groups string, links array<long>"
 
@@ -65,15 +66,6 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(first_a, n) + within, np.repeat(first_b, n) + within
 
 
-def _text_pieces(text: str) -> Iterator[str]:
-    """``text`` in pieces that both tokenizers encode as they do the whole."""
-    at = 0
-    while len(text) - at > PIECE and (found := _BETWEEN.search(text, at + PIECE)):
-        yield text[at:found.start()]
-        at = found.end()
-    yield text[at:]
-
-
 class Vocabulary:
     """Bytes, lengths and printed ids of one tokenizer's tokens."""
 
@@ -107,8 +99,8 @@ def printed_groups(a: np.ndarray, b: np.ndarray, end_a: np.ndarray, end_b: np.nd
     return "".join(signs.tolist())[:-1]
 
 
-def load_tokenizers(byte_file: str | bytes, piece_file: bytes):
-    """Functions that encode text pieces by each tokenizer, and the two vocabularies."""
+def load_tokenizers(byte_file: str, piece_file: bytes):
+    """Functions that encode lists of words by each tokenizer, and the two vocabularies."""
     import sentencepiece
     import tokenizers
     from tokenizers.pre_tokenizers import ByteLevel
@@ -126,14 +118,30 @@ def load_tokenizers(byte_file: str | bytes, piece_file: bytes):
     second = Vocabulary([bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace("▁", " ").encode()
                          for i, p in enumerate(map(pieces.id_to_piece, range(len(pieces))))], ";")
 
-    def encode_first(texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in byte_level.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+    def encode_first(words: list[str]) -> list[list[int]]:
+        return [e.ids for e in byte_level.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
+
+    return encode_first, lambda words: [pieces.encode(w) for w in words], first, second
+
 
-    return encode_first, lambda texts: pieces.encode(texts, num_threads=1), first, second
+class WordIds:
+    """Ids of whole texts by both tokenizers, which encode each word once while it is remembered."""
 
+    def __init__(self, *encoders) -> None:
+        self.encoders = encoders
+        self.known: tuple[dict[str, bytes], ...] = tuple({} for _ in encoders)
 
-def _joined(ids: list[list[int]]) -> np.ndarray:
-    return np.concatenate([np.array(i, np.int64) for i in ids])
+    def __call__(self, text: str) -> list[np.ndarray]:
+        words = _BETWEEN.split(text)
+        new = list(set(words).difference(self.known[0]))
+        if new and len(self.known[0]) + len(new) > REMEMBERED:
+            new = list(set(words))
+            for ids in self.known:
+                ids.clear()
+        if new:
+            for ids, encode in zip(self.known, self.encoders):
+                ids.update((word, array("i", found).tobytes()) for word, found in zip(new, encode(new)))
+        return [np.frombuffer(b"".join(map(ids.__getitem__, words)), np.int32).astype(np.int64) for ids in self.known]
 
 
 def align(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
@@ -157,14 +165,14 @@ def align(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives this task one core
-        encode_first, encode_second, first, second = load_tokenizers(byte_level, piece_model)
+        *encoders, first, second = load_tokenizers(byte_level, piece_model)
+        ids_of = WordIds(*encoders)
 
         def one(text: str | None) -> tuple[int, int, str, np.ndarray]:
             nothing = 0, 0, "", np.zeros(0, np.int64)
             if not text:
                 return nothing
-            parts = list(_text_pieces(text))
-            a, b = _joined(encode_first(parts)), _joined(encode_second(parts))
+            a, b = ids_of(text)
             spelled = b" " + text.encode()
             if first.data(a) != spelled or second.data(b) != spelled:
                 return nothing
