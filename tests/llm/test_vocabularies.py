@@ -135,7 +135,7 @@ def test_alignment_equals_plain_version(spark, texts, folder, monkeypatch):
         highest[b] = max(highest[b], n)
     monkeypatch.setattr(align, "REMEMBERED", 100)
     rows = spark.createDataFrame([(i, t, 0) for i, t in texts], "doc_id long, text string, links int").repartition(3)
-    got = {r.doc_id: (r.n_a, r.n_b, r.groups, len(r.links), r.n_best, r.count_sum)
+    got = {r.doc_id: (r.n_a, r.n_b, r.groups, r.n_links, r.n_best, r.count_sum)
            for r in align.align_and_weigh(rows, *files).collect()}
     assert got == {i: (len(a), len(b), ";".join(groups), len(links), sum(count[x] == highest[x[1]] for x in links),
                        sum(count[x] for x in links)) for i, (a, b, groups, links) in plain.items()}

@@ -11,26 +11,25 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermoflow.llm.pieces import MARKER
 from thermoflow.session import new_run_dir
 from thermoflow.workers import ship_by_value
 
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 #: Documents that a task hands on at a time.
 SENT = 128
 #: A place where neither tokenizer has a token that goes on: a single space between other characters.
 _BETWEEN = re.compile(r" (?<=\S )(?=\S)")
 
-_ALIGNED = "doc_id long, n_a long, n_b long, groups string, links array<long>"
+_ALIGNED = "doc_id long, n_a long, n_b long, groups string, n_links long, links binary"
 
 
 def common_stretches(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int]]:
@@ -100,7 +99,7 @@ def printed_groups(a: np.ndarray, b: np.ndarray, end_a: np.ndarray, end_b: np.nd
 
 
 def load_tokenizers(byte_file: str, piece_file: bytes):
-    """Functions that encode lists of words by each tokenizer, and the two vocabularies."""
+    """For each tokenizer, the function that encodes a space and a text, and the vocabulary."""
     import sentencepiece
     import tokenizers
     from tokenizers.pre_tokenizers import ByteLevel
@@ -115,32 +114,39 @@ def load_tokenizers(byte_file: str, piece_file: bytes):
     assert set(byte_of) == set(ByteLevel.alphabet())
     coded = [byte_level.id_to_token(i) or "" for i in range(byte_level.get_vocab_size())]
     first = Vocabulary([bytes(map(byte_of.__getitem__, t)) for t in coded], "|")
-    second = Vocabulary([bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace("▁", " ").encode()
+    second = Vocabulary([bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace(MARKER, " ").encode()
                          for i, p in enumerate(map(pieces.id_to_piece, range(len(pieces))))], ";")
 
-    def encode_first(words: list[str]) -> list[list[int]]:
-        return [e.ids for e in byte_level.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
+    def encode_first(text: str) -> list[int]:
+        return byte_level.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
 
-    return encode_first, lambda words: [pieces.encode(w) for w in words], first, second
+    return (encode_first, first), (pieces.encode, second)
 
 
 class WordIds:
-    """Ids of whole texts by both tokenizers, which encode each word once while it is remembered."""
+    """Ids of whole texts by several tokenizers, which encode each word once while it is remembered."""
 
-    def __init__(self, *encoders) -> None:
-        self.encoders = encoders
-        self.known: tuple[dict[str, bytes], ...] = tuple({} for _ in encoders)
+    def __init__(self, *tokenizers: tuple[Callable[[str], list[int]], Vocabulary]) -> None:
+        self.tokenizers = tokenizers
+        self.known: tuple[dict[str, bytes], ...] = tuple({} for _ in tokenizers)
 
     def __call__(self, text: str) -> list[np.ndarray]:
         words = _BETWEEN.split(text)
-        new = list(set(words).difference(self.known[0]))
+        new = set(words).difference(self.known[0])
         if new and len(self.known[0]) + len(new) > REMEMBERED:
-            new = list(set(words))
+            new = set(words)
             for ids in self.known:
                 ids.clear()
-        if new:
-            for ids, encode in zip(self.known, self.encoders):
-                ids.update((word, array("i", found).tobytes()) for word, found in zip(new, encode(new)))
+        # A text's first and last word may have more white space, which would join that of a neighbour.
+        edges = {word for word in (words[0], words[-1]) if word in new and word != word.strip()}
+        for some in (list(new - edges), *([word] for word in edges)):
+            if some:
+                stops = np.cumsum([len(word.encode()) + 1 for word in some])
+                for known, (encode, vocabulary) in zip(self.known, self.tokenizers):
+                    ids = np.array(encode(" ".join(some)), np.int32)
+                    ends = (4 * np.searchsorted(vocabulary.ends(ids), stops) + 4).tolist()
+                    data = ids.tobytes()
+                    known.update((word, data[a:b]) for word, a, b in zip(some, [0, *ends], ends))
         return [np.frombuffer(b"".join(map(ids.__getitem__, words)), np.int32).astype(np.int64) for ids in self.known]
 
 
@@ -150,8 +156,9 @@ def align(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     documents: ``doc_id``, ``text``; further columns are ignored. Both encode a space
     and the whole text, without special tokens. Returns per row ``doc_id, n_a, n_b``,
     ``groups`` (ids of A and B between the offsets where both end, as
-    ``a1,a2|b1;a3|b2,b3``) and ``links`` (A's id times 2**32 plus B's, for each two
-    tokens that end together; one in every group).
+    ``a1,a2|b1;a3|b2,b3``) and ``n_links`` and ``links``: the two tokens that end
+    together in each group, as A's id times 2**32 plus B's, packed in 64 bits each with
+    the lowest byte first.
 
     A text that is null or empty, or that the tokens don't spell byte for byte (one
     that holds the model's space marker), has no tokens: zeros, no groups, no links.
@@ -165,12 +172,12 @@ def align(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives this task one core
-        *encoders, first, second = load_tokenizers(byte_level, piece_model)
-        ids_of = WordIds(*encoders)
+        both = load_tokenizers(byte_level, piece_model)
+        ids_of, (first, second) = WordIds(*both), (vocabulary for _, vocabulary in both)
 
         def one(text: str | None) -> tuple[int, int, str, np.ndarray]:
             nothing = 0, 0, "", np.zeros(0, np.int64)
-            if not text:
+            if not text or MARKER in text:
                 return nothing
             a, b = ids_of(text)
             spelled = b" " + text.encode()
@@ -181,15 +188,19 @@ def align(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
 
         for batch in (whole.slice(at, SENT) for whole in batches for at in range(0, whole.num_rows, SENT)):
             n_a, n_b, groups, links = zip(*(one(text.as_py()) for text in batch.column(1)))
-            ends = np.cumsum([0, *map(len, links)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(links)))],
-                ["doc_id", "n_a", "n_b", "groups", "links"])
+                 pa.array(map(len, links), pa.int64()), pa.array([found.astype("<i8").tobytes() for found in links], pa.binary())],
+                ["doc_id", "n_a", "n_b", "groups", "n_links", "links"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(aligned, _ALIGNED)
 
 
+def unpacked(links: pa.Array) -> np.ndarray:
+    """The links of all rows, one after the other."""
+    return np.frombuffer(b"".join(links.to_pylist()), "<i8")
+
+
 def count_links(aligned: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """All distinct links in order, and how often each occurs in all rows.
 
@@ -202,7 +213,7 @@ def count_links(aligned: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = times = np.zeros(0, np.int64)
         for batch in batches:
-            seen, n = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
+            seen, n = np.unique(unpacked(batch.column(0)), return_counts=True)
             links, at = np.unique(np.concatenate([links, seen]), return_inverse=True)
             times = np.bincount(at, np.concatenate([times, n]), len(links)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(times)], ["link", "n"])
@@ -225,9 +236,8 @@ def weigh_links(aligned: DataFrame, links: np.ndarray, times: np.ndarray) -> Dat
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, best = shared.value
         for batch in batches:
-            column = batch.column(names.index("links"))
-            at = np.searchsorted(known, column.flatten().to_numpy())
-            ends = np.cumsum(pc.list_value_length(column).to_numpy())
+            at = np.searchsorted(known, unpacked(batch.column(names.index("links"))))
+            ends = np.cumsum(batch.column(names.index("n_links")).to_numpy())
             sums = [np.concatenate([[0], np.cumsum(values[at], dtype=np.int64)]) for values in (best, n)]
             starts = np.concatenate([[0], ends[:-1]])
             yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(s[ends] - s[starts]) for s in sums)],

@@ -130,10 +130,9 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = os.environ["TOKENIZER_DIR"]
     found = align.align_and_weigh(table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
                                   os.path.join(folder, "piece_bpe_32k.model"))
-    n_links = F.size("links").cast("long")
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return found.select("doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "n_best",
-                        "count_sum", digest.alias("groups_sha256"))
+    return found.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
+                        digest.alias("groups_sha256"))
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
