@@ -28,16 +28,18 @@ def window_start(ts: Column | str, length: int) -> Column:
 
 def with_watermark_before(readings: DataFrame, delay: int, seq_col: str = "seq",
                           ts_col: str = "ts", out: str = "wm_before",
-                          range_width: int = 1_000_000) -> DataFrame:
+                          range_width: int = 1_000_000, earlier: int | None = None) -> DataFrame:
     """Add ``out``: the largest ``ts_col`` among rows with a smaller ``seq_col``,
-    minus ``delay`` seconds; null for the first row. Never decreases along seq."""
+    minus ``delay`` seconds; null for the first row. Never decreases along seq.
+    ``earlier`` is the largest ``ts_col`` of rows that arrived before all of these."""
     running = with_global_running(
         readings, seq_col, [Running("_max_before", "max", ts_col, inclusive=False)], range_width)
-    return running.withColumn(out, F.col("_max_before") - F.lit(delay)).drop("_max_before")
+    latest = F.greatest(F.col("_max_before"), F.lit(earlier).cast("long"))  # skips nulls
+    return running.withColumn(out, latest - F.lit(delay)).drop("_max_before")
 
 
 def tag_late_rows(readings: DataFrame, length: int = 15, delay: int = 2, lateness: int = 60,
-                  range_width: int = 1_000_000) -> DataFrame:
+                  range_width: int = 1_000_000, earlier: int | None = None) -> DataFrame:
     """Tag each valid reading for windows of ``length`` seconds under a watermark
     ``delay`` behind and ``lateness`` seconds of allowed lateness.
 
@@ -45,8 +47,9 @@ def tag_late_rows(readings: DataFrame, length: int = 15, delay: int = 2, latenes
     discarded), 'refire' when window_end <= wm_before < window_end + lateness
     (the window fired and fires again with this reading), else 'on_time'
     (including the first reading). Adds window_end, wm_before and tag.
+    ``earlier`` is the latest event time that arrived before these readings.
     """
-    wm = with_watermark_before(readings, delay, range_width=range_width)
+    wm = with_watermark_before(readings, delay, range_width=range_width, earlier=earlier)
     end = window_start("ts", length) + F.lit(length)
     tag = (F.when(F.col("wm_before") >= F.col("window_end") + lateness, F.lit(LATE))
            .when(F.col("wm_before") >= F.col("window_end"), F.lit(REFIRE))

@@ -13,8 +13,7 @@ def route_by_threshold(readings: DataFrame, threshold: float = 30.0, out: str =
 
 
 def split_routes(df: DataFrame, route: Column | str, names: tuple[str, ...]) -> dict[str, DataFrame]:
-    """One DataFrame per route name, all reading the same (tagged) input. Write
-    them inside one ``foreachBatch`` or after ``persist`` so the input is read
-    once; see ``thermoflow.sinks.fanout``."""
+    """One DataFrame per route name, all reading the same (tagged) input. To
+    write them all while reading the input once, use ``thermoflow.sinks.outputs``."""
     route = F.col(route) if isinstance(route, str) else route
     return {name: df.where(route == name) for name in names}
