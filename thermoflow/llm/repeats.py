@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow.llm.shingles import Powers, batches, mix
-from thermoflow.session import checkpoint_root
+from thermoflow.session import new_run_dir
 from thermoflow.workers import ship_by_value
 
 #: Bytes of a repeated string, and of its anchor.
@@ -128,14 +128,16 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     be cut), ``n_spans`` the number of gaps. Null and empty texts have 0 bytes.
     """
     ship_by_value()
-    checkpoint_root(documents.sparkSession)
     # The filter makes all joins below read the texts alike, so that they are shuffled once.
     texts = (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
              .filter(F.col("doc_id").isNotNull()))
     # Later copies of a whole text are removed as such and need no comparison.
     first = texts.groupBy(F.md5("text").alias("same")).agg(F.min("doc_id").alias("first_id"))
-    copies = (texts.select("doc_id", F.md5("text").alias("same")).join(first, "same")
-              .filter("doc_id > first_id").select("doc_id", F.lit(True).alias("copy")).checkpoint())
+    # Their ids are written as a table, so that Spark knows its size and sends it to the texts while it is small.
+    copied = new_run_dir(documents.sparkSession, "copied_texts")
+    (texts.select("doc_id", F.md5("text").alias("same")).join(first, "same")
+     .filter("doc_id > first_id").select("doc_id", F.lit(True).alias("copy")).write.parquet(copied))
+    copies = documents.sparkSession.read.parquet(copied)
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         powers = Powers()
@@ -145,8 +147,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 text, anchor, start, n = anchors([t.encode() for t in rows[a:b]], powers)
                 yield pd.DataFrame({"anchor": anchor, "doc_id": ids[a:b][text], "run": start * 128 + n})
 
-    runs = (texts.join(copies, "doc_id", "left_anti").mapInPandas(find, "anchor long, doc_id long, run long")
-            .repartition("anchor").sortWithinPartitions("anchor"))
+    # Runs are found where the texts are read; those of copies go before anything is shuffled.
+    runs = (texts.mapInPandas(find, "anchor long, doc_id long, run long").join(copies, "doc_id", "left_anti")
+            .select("anchor", "doc_id", "run").repartition("anchor").sortWithinPartitions("anchor"))
 
     def several(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Rows whose anchor the row before or after them has too."""
