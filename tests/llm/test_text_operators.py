@@ -127,6 +127,24 @@ def test_near_copies_at_the_limit_equal_brute_force(spark):
     assert {r.doc_id: r.class_id for r in near_copies.near_copies(rows).collect()} == dict(enumerate(names))
 
 
+def test_every_link_in_a_large_bucket_counts(spark, monkeypatch):
+    # Groups of three share half of their words with all other texts, so all meet in large buckets.
+    def text(i):
+        own = [f"g{i // 3}x{j}" for j in range(100)]
+        return " ".join([f"w{j}" for j in range(400)] + own + [f"only{i}"])
+
+    rows = spark.createDataFrame([(i, text(i)) for i in range(90)], "doc_id long, text string")
+    monkeypatch.setattr(near_copies, "TURNS", 0)
+    monkeypatch.setattr(near_copies, "BLOCK", 16)
+    assert {tuple(r) for r in near_copies.near_copies(rows).collect()} == {(i, i // 3 * 3, 2) for i in range(90)}
+
+
+def test_links_count_all_near_copies(spark):
+    texts = [" ".join(f"w{j}" + (f"x{i}" if j == i * 40 else "") for j in range(900)) for i in range(20)]
+    found = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(i, 0, 19) for i in range(20)}
+
+
 def test_pseudonyms_keep_format_and_link(spark):
     # All values are made up for the test.
     texts = ["ann.9@x.org and 4111 1111 1111 1111.", "4111111111111111, ann.9@x.org", "4111111111111112 999.1.1.1 v1.2",

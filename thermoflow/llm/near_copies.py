@@ -4,10 +4,10 @@ A text is the weighted set of its five-word shingles. Improved consistent
 weighted sampling draws one shingle per hash function so that two texts draw the
 same one with the probability of their weighted Jaccard similarity. Draws are
 banded; texts that meet in a band are compared on their whole shingle sets, and
-texts joined by links of at least the least similarity form a class. Each text is
-first compared with one of those it meets, then with the first and last text of each
-of its buckets if they are in other classes; where a bucket stays in several classes,
-its texts meet others in smaller buckets until no turn finds a link.
+texts joined by links of at least the least similarity form a class. In a few quick
+turns each text is compared with one of another class that it meets. Then every two
+texts that share a bucket but no class yet are compared, so that no link between
+classes is left out.
 """
 
 from __future__ import annotations
@@ -30,6 +30,10 @@ BANDS, DRAWS = 12, 4
 #: Counters of document frequencies. A shingle shares its counter with others, which
 #: together are in under 1 % of texts, whatever the number of texts.
 COUNTERS = 1 << 16
+#: Quick turns before all remaining pairs are compared. They change the cost only.
+TURNS = 3
+#: Texts of a bucket that are compared with as many others in one group.
+BLOCK = 1024
 
 _BITS = np.uint64(HASH_BITS)
 _LEVELS = (np.arange(1 << 16) + 0.5) / (1 << 16)
@@ -98,45 +102,79 @@ def similarity(a: str, b: str, idf: np.ndarray, powers: Powers) -> float:
     return float(shared / max(weights.sum() - shared, 1e-300))
 
 
-def _with_ends(members: DataFrame, order: Column, *bucket: str) -> DataFrame:
-    """Pairs ``a < b`` of every member with the first and the last of its bucket in ``order``.
-
-    A bucket costs what it holds, however large it is. Further columns of the
-    members come back as ``of_a`` and ``of_b``, where there is ``class_id``.
+def similar(texts: list[str], rows: np.ndarray, idf: np.ndarray, powers: Powers) -> np.ndarray:
+    """Weighted Jaccard similarity of the texts at ``rows`` (places) with all of ``texts``."""
+    found = []
+    for a, b in batches(texts):
+        keys, times = shingle_keys(texts[a:b], powers)
+        found.append(((keys >> _BITS).astype(np.int64) + a, keys & np.uint64((1 << HASH_BITS) - 1), times))
+    text, hashes, times = (np.concatenate(c) for c in zip(*found))
+    total = np.bincount(text, times * idf[_counter(hashes)], len(texts))
+    # The n-th time that a text has a shingle is a column of its own: two texts share the lesser number.
+    nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    text, hashes = np.repeat(text, times), np.repeat(hashes, times)
+    _, first, column, n = np.unique(mix(hashes + (nth.astype(np.uint64) << _BITS)),
+                                    return_index=True, return_inverse=True, return_counts=True)
+    weight = idf[_counter(hashes[first[n > 1]])]
+    text, column = text[n[column] > 1], (np.cumsum(n > 1) - 1)[column[n[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    text, column = text[order], column[order]
+    shared = np.zeros((len(rows), len(texts)))
+    for start in range(0, len(weight), BLOCK):
+        a, b = np.searchsorted(column, [start, start + BLOCK])
+        has = np.zeros((len(texts), min(BLOCK, len(weight) - start)))
+        has[text[a:b], column[a:b] - start] = 1
+        shared += (has[rows] * weight[start:start + BLOCK]) @ has.T
+    return shared / np.maximum(total[rows][:, None] + total - shared, 1e-300)
+
+
+def _one_other(members: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
+    """For each text that shares a bucket with another class, one text of such a class: ``a, b``.
+
+    Every bucket offers one of its texts, another one in every turn.
     """
-    one = F.struct(*[c for c in ("id", "class_id") if c in members.columns])
-    ends = members.groupBy(*bucket).agg(F.min_by(one, order).alias("low"), F.max_by(one, order).alias("high"))
-    met = (members.join(ends.filter("low.id <> high.id"), list(bucket))
-           .select(one.alias("one"), F.explode(F.array("low", "high")).alias("end")).filter("one.id <> end.id"))
-    ordered = F.when(F.col("one.id") < F.col("end.id"), F.array("one", "end")).otherwise(F.array("end", "one"))
-    return met.select(ordered.alias("p")).select(
-        F.col("p")[0]["id"].alias("a"), F.col("p")[1]["id"].alias("b"), F.col("p").alias("ends"))
+    named = members.join(classes, "id")
+    offers = (named.groupBy("band", "key")
+              .agg(F.min_by(F.struct("id", "class_id"), F.xxhash64("id", F.lit(turn)) if turn else F.col("id")).alias("one"),
+                   F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+              .filter("low < high").select("band", "key", "one"))
+    return (named.join(offers, ["band", "key"]).filter("class_id <> one.class_id")
+            .groupBy("id").agg(F.min("one.id").alias("b")).select(F.col("id").alias("a"), "b"))
 
 
-def _apart(members: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """Pairs to compare among texts that share a bucket but no class yet.
+def _blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Groups in which all texts that share a bucket but no class meet: ``id, class_id, other, block``.
 
-    Texts that are alike share several buckets, so those that share two are put
-    together anew. These smaller buckets are ordered by chance, otherwise in every
-    turn, so that each text meets other partners.
+    In a bucket, every text outside its largest class (``other``) has to meet all texts.
+    Both sides are cut into parts of about ``BLOCK`` texts, and each two parts are a group,
+    so that no task gets more, however large a bucket is. Buckets with the same texts count once.
     """
     named = members.join(classes, "id")
-    split = (named.groupBy("band", "key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-             .filter("low < high").select("band", "key"))
-    shared = (named.join(split, ["band", "key"]).groupBy("id", "class_id")
-              .agg(F.sort_array(F.collect_list(F.struct("band", "key"))).alias("at")))
-    both = F.flatten(F.transform("at", lambda x, i: F.transform(
-        F.slice("at", i + 1, F.size("at")), lambda y: F.xxhash64(x["band"], x["key"], y["band"], y["key"]))))
-    pairs = _with_ends(shared.select("id", "class_id", F.explode(both).alias("bucket")),
-                       F.xxhash64("id", "bucket", F.lit(turn)), "bucket")
-    return pairs.filter(F.col("ends")[0]["class_id"] != F.col("ends")[1]["class_id"]).select("a", "b").distinct()
-
-
-def _merge(classes: DataFrame, found: DataFrame) -> DataFrame:
-    """``classes`` after the links in ``found``."""
-    ends = (found.join(classes.toDF("a", "class_a"), "a").join(classes.toDF("b", "class_b"), "b")
-            .select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
-    joined = components(ends).toDF("class_id", "component")
+    sizes = named.groupBy("band", "key", "class_id").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids"))
+    split = (sizes.groupBy("band", "key")
+             .agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("class_id", F.struct("n", "class_id")).alias("main"),
+                  F.bit_xor("ids").alias("ids"), F.count("*").alias("classes"))
+             .filter("classes > 1").dropDuplicates(["ids", "n"])
+             .select("band", "key", "main", F.ceil(F.col("n") / BLOCK).alias("parts"),
+                     F.ceil((F.col("n") - F.col("most")) / BLOCK).alias("other_parts")))
+    other = F.col("class_id") != F.col("main")
+
+    def met(column: str, fixed: str) -> Column:
+        mine = F.pmod(F.xxhash64("id"), F.col(fixed))
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(column) - 1), lambda i: F.struct(
+            *[c.alias(n) for c, n in zip((mine, i) if fixed == "other_parts" else (i, mine), ("row", "col"))]))
+
+    places = F.when(other, F.array_union(met("parts", "other_parts"), met("other_parts", "parts"))).otherwise(
+        met("other_parts", "parts"))
+    return (named.join(split, ["band", "key"])
+            .select("id", "class_id", other.alias("other"), "band", "key", F.explode(places).alias("at"))
+            .select("id", "class_id", "other", F.struct("band", "key", "at").alias("block")))
+
+
+def _merge(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` after ``links`` (``a, b``) between them."""
+    joined = components(links).toDF("class_id", "component")
     return (classes.join(joined, "class_id", "left")
             .select("id", F.coalesce("component", "class_id").alias("class_id")).checkpoint())
 
@@ -146,15 +184,14 @@ def near_copies(documents: DataFrame, least: float = 0.8) -> DataFrame:
 
     documents: ``doc_id`` (long, not null), ``text``; further columns are
     ignored. ``class_id`` is the smallest ``doc_id`` of the class, ``links`` the
-    number of different texts that the document's text was found to be like; texts
-    that others have joined already are not compared again. Equal texts are always
-    in one class. A row that comes twice is returned twice, in the same class. A text
+    number of other texts in it: those that the document's text is linked to, directly
+    or by way of others. Equal texts count as one and are always in one class. A row that comes twice is returned twice, in the same class. A text
     without words (null and empty ones too) is like no other and is a class of its own.
     """
     ship_by_value()
     checkpoint_root(documents.sparkSession)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    idf, gamma = shingle_weights(texts), _gamma_quantiles()
+    idf, gamma, powers = shingle_weights(texts), _gamma_quantiles(), Powers()
 
     def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         powers = Powers()
@@ -179,11 +216,23 @@ def near_copies(documents: DataFrame, least: float = 0.8) -> DataFrame:
     members = distinct.select("id", F.posexplode("bands").alias("band", "key")).checkpoint()
 
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        powers = Powers()
         for frame in frames:
             alike = [similarity(x, y, idf, powers) >= least for x, y in zip(frame["text_a"], frame["text_b"])]
             yield frame.loc[alike, ["a", "b"]]
 
+    def join_classes(group: pd.DataFrame) -> pd.DataFrame:
+        """Links between the classes of a group: each class that is joined, with the first one it joins."""
+        group = group.drop_duplicates("id")
+        others = np.flatnonzero(group["other"])
+        names, of = np.unique(group["class_id"], return_inverse=True)
+        alike = (similar(group["text"].tolist(), others, idf, powers) >= least) & (of[others][:, None] != of)
+        first = np.arange(len(names))
+        for i in np.flatnonzero(alike.any(axis=1)):
+            joined = first[np.append(of[alike[i]], of[others[i]])]
+            first[np.isin(first, joined)] = joined.min()
+        moved = first != np.arange(len(names))
+        return pd.DataFrame({"a": names[first[moved]], "b": names[moved]})
+
     # Written as tables, pairs and ids have a known size: Spark sends them to the texts while
     # they are small, and only the texts that share a bucket are ever shuffled again.
     folder, numbers = new_run_dir(documents.sparkSession, "near_copies"), count()
@@ -193,35 +242,25 @@ def near_copies(documents: DataFrame, least: float = 0.8) -> DataFrame:
         rows.write.parquet(path)
         return documents.sparkSession.read.parquet(path)
 
-    met = written(_with_ends(members, F.col("id"), "band", "key").select("a", "b").distinct())
-    paired = written(met.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    paired_texts = written(texts.join(paired, "doc_id", "left_semi"))
-    meeting = written(members.join(paired.toDF("id"), "id", "left_semi"))
-
-    def compare(pairs: DataFrame) -> DataFrame:
-        pairs = written(pairs)
+    shared = members.groupBy("band", "key").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
+    meeting = written(members.join(shared, ["band", "key"]))
+    paired_texts = written(texts.join(meeting.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"))
+    classes = meeting.select("id", F.col("id").alias("class_id")).distinct().checkpoint()
+    for turn in range(TURNS):
+        pairs = written(_one_other(meeting, classes, turn))
         others = paired_texts.toDF("b", "text_b").join(pairs.select("b"), "b", "left_semi")
-        return (pairs.join(paired_texts.toDF("a", "text_a"), "a").join(others, "b")
-                .mapInPandas(verify, "a long, b long").checkpoint())
-
-    # Most copies are like the first text they meet; the other pairs count only between classes.
-    links = compare(met.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
-    classes = distinct.select("id").join(components(links), "id", "left").select(
-        "id", F.coalesce("component", "id").alias("class_id")).checkpoint()
-    pairs = (met.join(classes.toDF("a", "class_a"), "a").join(classes.toDF("b", "class_b"), "b")
-             .filter("class_a <> class_b").select("a", "b"))
-    for turn in count():
-        found = compare(pairs)
-        if turn and found.isEmpty():
-            break
-        links = links.union(found)
-        classes = _merge(classes, found)
-        pairs = _apart(meeting, classes, turn)
-    degree = (links.distinct().select(F.explode(F.array("a", "b")).alias("id"))
-              .groupBy("id").agg(F.count("*").alias("links")))
-    named = (distinct.select("same", "id").join(classes, "id").join(degree, "id", "left")
-             .select("same", "class_id", F.coalesce("links", F.lit(0)).alias("links")))
+        found = (pairs.join(paired_texts.toDF("a", "text_a"), "a").join(others, "b")
+                 .mapInPandas(verify, "a long, b long"))
+        links = (found.join(classes.toDF("a", "class_a"), "a").join(classes.toDF("b", "class_b"), "b")
+                 .select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+        classes = _merge(classes, links)
+    blocks = written(_blocks(meeting, classes))
+    classes = _merge(classes, blocks.join(paired_texts.toDF("id", "text"), "id").groupBy("block")
+                     .applyInPandas(join_classes, "a long, b long"))
+    named = (distinct.select("same", "id").join(classes, "id", "left")
+             .select("same", F.coalesce("class_id", "id").alias("class_id")))
+    sizes = named.groupBy("class_id").agg((F.count("*") - 1).alias("links"))
     return (sketches.select("doc_id", F.when(F.col("bands").isNotNull(), F.col("same")).alias("same"))
-            .join(named, "same", "left")
+            .join(named.join(sizes, "class_id"), "same", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.coalesce("links", F.lit(0)).cast("long").alias("links")))
