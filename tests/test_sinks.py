@@ -55,6 +55,14 @@ class FakeHashStore:
         pass
 
 
+def test_csv_files_do_not_grow_with_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "FILE_ROWS", 10)
+    schema = T.StructType([T.StructField("n", T.LongType())])
+    files.write_csv(spark.range(0, 100, 1, 1), str(tmp_path / "csv"), schema)
+    assert len(list((tmp_path / "csv").glob("part-*"))) == 10
+    assert files.read_csv(spark, str(tmp_path / "csv"), schema).distinct().count() == 100
+
+
 def test_hash_set_holds_latest_values_and_replays_identically(spark, sf001):
     _ship_this_module()
     log = tempfile.mkdtemp() + "/hset.log"

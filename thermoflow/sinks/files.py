@@ -17,6 +17,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A file with line breaks inside values is read by one task, so files must not grow with the table.
+FILE_ROWS = 500_000
+
 
 class SinkSchemaError(ValueError):
     """The result does not match the sink's declared schema."""
@@ -36,9 +39,9 @@ def check_schema(df: DataFrame, declared: T.StructType) -> None:
 
 def write_csv(df: DataFrame, path: str, declared: T.StructType, mode: str = "append") -> None:
     """Check ``df`` against ``declared``, then write it as a headerless CSV
-    folder under the declared column names."""
+    folder under the declared column names, at most ``FILE_ROWS`` rows a file."""
     check_schema(df, declared)
-    df.toDF(*declared.fieldNames()).write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.toDF(*declared.fieldNames()).write.mode(mode).options(**CSV_OPTIONS, maxRecordsPerFile=FILE_ROWS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
