@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from thermoflow.operators import ordered, windows
 from thermoflow.operators.changelog import count_avg_changelog
 from thermoflow.operators.ordered import WIDTH, Running, with_global_running, with_previous, with_running
 
@@ -100,3 +101,9 @@ def test_no_job_runs_while_a_scan_is_built(spark, rows):
     with_running(df, "id", ["seq"], [Running("n", "count")])
     with_previous(df, "id", ["seq"], "temp", 2)
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("built")
+
+
+def test_session_tasks_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "TASK_ROWS", 10)
+    readings = spark.range(500).selectExpr("string(id % 7) AS id", "id * 30 AS ts")
+    assert windows.session_counts(readings, 60).rdd.getNumPartitions() == 50

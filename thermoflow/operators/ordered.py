@@ -29,12 +29,20 @@ _UNBOUNDED_AFTER = Window.unboundedFollowing
 #: has at most so many rows in one.
 WIDTH = 1_000_000
 
+#: Rows that a task gets on average where ``task_count`` sets the number of partitions.
+TASK_ROWS = 500_000
+
 # Range columns added by ``_with_ranges``.
 BUCKET_COLS = ("_b0", "_b1")
 
 BucketFn = Callable[[int], Sequence[Column]]
 
 
+def task_count(rows: DataFrame) -> int:
+    """Partitions for ``rows``: their number grows with the table, so that a task's memory doesn't."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // TASK_ROWS))
+
+
 def seq_buckets(order_col: str) -> BucketFn:
     """Ranges along one integer order column: ``order div width``."""
     return lambda width: [F.floor(F.col(order_col) / width).cast("bigint"), F.lit(0).cast("bigint")]

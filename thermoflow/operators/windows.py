@@ -17,6 +17,7 @@ from thermoflow.operators.lateness import window_start
 from thermoflow.operators.ordered import (
     WIDTH,
     Running,
+    task_count,
     time_then_seq_buckets,
     with_previous,
     with_running,
@@ -91,11 +92,15 @@ def session_counts(readings: DataFrame, gap: int) -> DataFrame:
     (last ts + gap, exclusive), cnt.
 
     Sessions depend only on each sensor's distinct times, so rows are first
-    counted per (id, ts) with map-side combining; the session merge then sees at
-    most one row per sensor and second, however many readings share a second.
+    counted per (id, ts); the session merge then sees at most one row per sensor
+    and second, however many readings share a second. Few do, so rows are dealt out
+    by sensor and hour before they are counted: no task holds more than its share.
     """
-    per_second = readings.groupBy("id", "ts").agg(F.count(F.lit(1)).alias("_n"))
-    sessions = (per_second
+    tasks = task_count(readings)
+    hour = F.floor(F.col("ts") / 3600)
+    per_second = (readings.select("id", "ts", hour.alias("_hour")).repartition(tasks, "id", "_hour")
+                  .groupBy("id", "_hour", "ts").agg(F.count(F.lit(1)).alias("_n")))
+    sessions = (per_second.repartition(tasks, "id")
                 .groupBy("id", F.session_window(_ts(F.col("ts")), f"{gap} seconds").alias("s"))
                 .agg(F.sum("_n").alias("cnt")))
     return sessions.select("id", F.col("s.start").alias("session_start"),
