@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from compare import assert_same_rows, spark_rows
-from thermoflow.operators import keyed_state, lateness, series, windows
+from thermoflow.operators import keyed_state, lateness, ordered, series, windows
 from thermoflow.sources import read_readings, valid_readings
 
 SCHEMA = "seq long, id string, ts long, temp double"
@@ -28,6 +28,12 @@ def test_series_carries_readings_over_midnight_until_stale(spark):
                    + [("a", day + 60 + 60 * k, 3.0, 60 * k) for k in range(10)])
 
 
+def test_series_tasks_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "TASK_ROWS", 10)
+    rows = spark.range(500).selectExpr("id AS seq", "string(id % 7) AS id", "id * 30 AS ts", "1D AS temp")
+    assert series.regular_series(rows).rdd.getNumPartitions() == 50
+
+
 def test_corrections_complete_the_published_windows(spark, sf0001):
     readings = valid_readings(read_readings(spark, sf0001))
     published = windows.count_avg(lateness.drop_closed_windows(readings, 10, 2), 10).drop("window_start")

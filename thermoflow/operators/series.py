@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermoflow.operators.ordered import WIDTH, Running, time_then_seq_buckets, with_running
+from thermoflow.operators.ordered import WIDTH, Running, task_count, time_then_seq_buckets, with_running
 
 DAY = 86_400
 
@@ -39,18 +39,23 @@ def regular_series(readings: DataFrame, step: int = 60, max_age: int = 600) -> D
     latest reading, while it is younger than ``max_age``: id, minute_ts, temp, age_s.
 
     Only the last reading before each step can count, so readings are reduced to
-    one per sensor and step first. These are cut into days; one whose time in force
-    reaches into the next day is taken there too, so no task gets more of a
-    sensor than a day's steps.
+    one per sensor and step first, dealt out by sensor and hour. These are cut into
+    days; one whose time in force reaches into the next day is taken there too, so no
+    task gets more of a sensor than a day's steps.
     """
     def at_step(seconds):
         return seconds - F.pmod(seconds, F.lit(step))
 
-    per_second = readings.groupBy("id", "ts").agg(F.max_by("temp", "seq").alias("temp"))
-    latest = (per_second.groupBy("id", at_step(F.col("ts") + step - 1).alias("first"))
+    tasks = task_count(readings)
+    first = at_step(F.col("ts") + step - 1)
+    dealt = (readings.select("seq", "id", "ts", "temp", first.alias("first"), F.floor(first / 3600).alias("hour"))
+             .repartition(tasks, "id", "hour"))
+    per_second = dealt.groupBy("id", "hour", "first", "ts").agg(F.max_by("temp", "seq").alias("temp"))
+    latest = (per_second.groupBy("id", "hour", "first")
               .agg(F.max_by("temp", "ts").alias("temp"), F.max("ts").alias("ts"))
               .withColumn("last", at_step(F.col("ts") + max_age - 1)).where("first <= last"))
-    days = latest.withColumn("day", F.explode(F.sequence(F.floor(F.col("first") / DAY), F.floor(F.col("last") / DAY))))
+    day = F.explode(F.sequence(F.floor(F.col("first") / DAY), F.floor(F.col("last") / DAY)))
+    days = latest.withColumn("day", day).repartition(tasks, "id", "day")
     following = F.lead("first").over(Window.partitionBy("id", "day").orderBy("first"))
     end = readings.agg(at_step(F.max("ts"))).scalar()
     spans = (days.withColumn("until", F.least("last", following - step, at_step((F.col("day") + 1) * DAY - 1), end))
