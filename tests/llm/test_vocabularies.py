@@ -11,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from thermoflow.llm import align, pieces, reports, resample
@@ -142,6 +143,15 @@ def test_alignment_equals_plain_version(spark, texts, folder, monkeypatch):
     assert align.align_and_weigh(rows.limit(0), *files).isEmpty()
 
 
+def test_links_are_unpacked_in_parts():
+    """However many rows a batch has, few of them are looked up at a time."""
+    packed = pa.array([np.arange(n, dtype="<i8").tobytes() for n in range(300)], pa.binary())
+    parts = list(align.unpacked(packed))
+    assert max(len(sizes) for _, sizes in parts) <= align.SENT
+    assert [n for _, sizes in parts for n in sizes] == list(range(300))
+    assert np.concatenate([links for links, _ in parts]).tolist() == [i for n in range(300) for i in range(n)]
+
+
 def test_stretches_are_all_common_values():
     rng = random.Random(1)
     for n in range(300):

@@ -24,8 +24,10 @@ from thermoflow.workers import ship_by_value
 
 #: Words whose ids a task remembers before it starts afresh.
 REMEMBERED = 300_000
-#: Documents that a task hands on at a time.
+#: Documents that a task works on and hands on at a time.
 SENT = 128
+#: Common values that are compared one by one before a stretch is compared in steps.
+SINGLE = 16
 #: A place where neither tokenizer has a token that goes on: a single space between other characters.
 _BETWEEN = re.compile(r" (?<=\S )(?=\S)")
 
@@ -38,13 +40,17 @@ def common_stretches(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int
     ``a`` and ``b`` rise; each common value is in exactly one stretch.
     """
     i = j = 0
-    while i < len(a) and j < len(b):
+    size_a, size_b = len(a), len(b)
+    while i < size_a and j < size_b:
         if a[i] < b[j]:
             i += 1
         elif a[i] > b[j]:
             j += 1
         else:
-            n = step = 1
+            n, most = 1, min(SINGLE, size_a - i, size_b - j)
+            while n < most and a[i + n] == b[j + n]:
+                n += 1
+            step = n if n == SINGLE else 0
             growing = True
             while step:
                 ahead = a[i + n:i + n + step]
@@ -128,26 +134,31 @@ class WordIds:
 
     def __init__(self, *tokenizers: tuple[Callable[[str], list[int]], Vocabulary]) -> None:
         self.tokenizers = tokenizers
-        self.known: tuple[dict[str, bytes], ...] = tuple({} for _ in tokenizers)
+        self.known: dict[str, tuple[bytes, ...]] = {}
 
     def __call__(self, text: str) -> list[np.ndarray]:
         words = _BETWEEN.split(text)
-        new = set(words).difference(self.known[0])
-        if new and len(self.known[0]) + len(new) > REMEMBERED:
+        found = list(map(self.known.get, words))
+        if None in found:
+            self._learn(words, {word for word, ids in zip(words, found) if ids is None})
+            found = map(self.known.__getitem__, words)
+        return [np.frombuffer(b"".join(ids), np.int32).astype(np.int64) for ids in zip(*found)]
+
+    def _learn(self, words: list[str], new: set[str]) -> None:
+        if len(self.known) + len(new) > REMEMBERED:
             new = set(words)
-            for ids in self.known:
-                ids.clear()
+            self.known.clear()
         # A text's first and last word may have more white space, which would join that of a neighbour.
         edges = {word for word in (words[0], words[-1]) if word in new and word != word.strip()}
         for some in (list(new - edges), *([word] for word in edges)):
             if some:
-                stops = np.cumsum([len(word.encode()) + 1 for word in some])
-                for known, (encode, vocabulary) in zip(self.known, self.tokenizers):
+                stops, each = np.cumsum([len(word.encode()) + 1 for word in some]), []
+                for encode, vocabulary in self.tokenizers:
                     ids = np.array(encode(" ".join(some)), np.int32)
                     ends = (4 * np.searchsorted(vocabulary.ends(ids), stops) + 4).tolist()
                     data = ids.tobytes()
-                    known.update((word, data[a:b]) for word, a, b in zip(some, [0, *ends], ends))
-        return [np.frombuffer(b"".join(map(ids.__getitem__, words)), np.int32).astype(np.int64) for ids in self.known]
+                    each.append([data[a:b] for a, b in zip([0, *ends], ends)])
+                self.known.update(zip(some, zip(*each)))
 
 
 def align(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
@@ -196,9 +207,14 @@ def align(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(aligned, _ALIGNED)
 
 
-def unpacked(links: pa.Array) -> np.ndarray:
-    """The links of all rows, one after the other."""
-    return np.frombuffer(b"".join(links.to_pylist()), "<i8")
+def unpacked(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some rows at a time, their links one after the other and the number of each row's.
+
+    The links of a whole batch would take many times its memory once they are looked up.
+    """
+    for rows in (column.slice(at, SENT) for at in range(0, len(column), SENT)):
+        packed = rows.to_pylist()
+        yield np.frombuffer(b"".join(packed), "<i8"), np.array([len(row) // 8 for row in packed], np.int64)
 
 
 def count_links(aligned: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -212,8 +228,8 @@ def count_links(aligned: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = times = np.zeros(0, np.int64)
-        for batch in batches:
-            seen, n = np.unique(unpacked(batch.column(0)), return_counts=True)
+        for found, _ in (some for batch in batches for some in unpacked(batch.column(0))):
+            seen, n = np.unique(found, return_counts=True)
             links, at = np.unique(np.concatenate([links, seen]), return_inverse=True)
             times = np.bincount(at, np.concatenate([times, n]), len(links)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(times)], ["link", "n"])
@@ -231,20 +247,22 @@ def weigh_links(aligned: DataFrame, links: np.ndarray, times: np.ndarray) -> Dat
     highest = np.zeros(token.max(initial=0) + 1, np.int64)
     np.maximum.at(highest, token, times)
     shared = aligned.sparkSession.sparkContext.broadcast((links, times, times == highest[token]))
-    names = aligned.columns
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only the links go to Python: the printed groups are longer than they are.
+    @F.arrow_udf("n_best long, count_sum long")
+    def weigh(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, n, best = shared.value
-        for batch in batches:
-            at = np.searchsorted(known, unpacked(batch.column(names.index("links"))))
-            ends = np.cumsum(batch.column(names.index("n_links")).to_numpy())
-            sums = [np.concatenate([[0], np.cumsum(values[at], dtype=np.int64)]) for values in (best, n)]
-            starts = np.concatenate([[0], ends[:-1]])
-            yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(s[ends] - s[starts]) for s in sums)],
-                                             [*names, "n_best", "count_sum"])
-
-    kinds = aligned.withColumns({"n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")}).schema
-    return aligned.mapInArrow(weigh, kinds)
+        for column in columns:
+            sums: list[list[np.ndarray]] = [[], []]
+            for found, sizes in unpacked(column):
+                at, ends = np.searchsorted(known, found), np.cumsum(sizes)
+                for parts, values in zip(sums, (best, n)):
+                    total = np.concatenate([[0], np.cumsum(values[at], dtype=np.int64)])
+                    parts.append(total[ends] - total[ends - sizes])
+            yield pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *parts])) for parts in sums],
+                                             ["n_best", "count_sum"])
+
+    return aligned.withColumn("weighed", weigh("links")).select(*aligned.columns, "weighed.*")
 
 
 def align_and_weigh(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
