@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -22,7 +23,7 @@ from thermoflow.llm import (
     shards,
     toxicity,
 )
-from thermoflow.llm.shingles import Powers
+from thermoflow.llm.shingles import Powers, batches, shingle_keys
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -139,6 +140,16 @@ def test_every_link_in_a_large_bucket_counts(spark, monkeypatch):
     assert {tuple(r) for r in near_copies.near_copies(rows).collect()} == {(i, i // 3 * 3, 2) for i in range(90)}
 
 
+def test_hashing_shingles_takes_little_memory():
+    texts, powers = ["some words made up for the test " * 200] * 600, Powers()
+    tracemalloc.start()
+    for a, b in batches(texts):
+        shingle_keys(texts[a:b], powers)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 40_000_000
+
+
 def test_links_count_all_near_copies(spark):
     texts = [" ".join(f"w{j}" + (f"x{i}" if j == i * 40 else "") for j in range(900)) for i in range(20)]
     found = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))

@@ -8,8 +8,8 @@ import numpy as np
 WORDS = 5
 #: Low bits of a key that hold the shingle's hash; the text's number stands above.
 HASH_BITS = 44
-#: Bytes of text that are hashed together.
-BATCH = 1 << 20
+#: Bytes of text that are hashed together. The arrays for them take some seventy times as much.
+BATCH = 1 << 18
 
 _HASH = np.uint64((1 << HASH_BITS) - 1)
 _BASE = 0x9E3779B97F4A7C15
