@@ -23,6 +23,7 @@ from thermoflow.llm import (
     shards,
     toxicity,
 )
+from thermoflow.llm.components import components
 from thermoflow.llm.shingles import Powers, batches, shingle_keys
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -140,6 +141,20 @@ def test_every_link_in_a_large_bucket_counts(spark, monkeypatch):
     assert {tuple(r) for r in near_copies.near_copies(rows).collect()} == {(i, i // 3 * 3, 2) for i in range(90)}
 
 
+def test_components_read_their_links_once(spark):
+    """Links are costly to find, so they aren't found again for their other direction."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    links = spark.createDataFrame([(2, 1), (3, 2), (5, 4)], "a long, b long").mapInPandas(counted, "a long, b long")
+    assert {tuple(r) for r in components(links).collect()} == {(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)}
+    assert read.value == 3
+
+
 def test_hashing_shingles_takes_little_memory():
     texts, powers = ["some words made up for the test " * 200] * 600, Powers()
     tracemalloc.start()

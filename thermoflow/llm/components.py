@@ -16,7 +16,9 @@ def components(links: DataFrame) -> DataFrame:
     cut with checkpoints, so a lost executor costs one round at most.
     """
     checkpoint_root(links.sparkSession)
-    both = links.select("a", "b").union(links.select("b", "a")).toDF("id", "other").distinct().checkpoint()
+    # Not a union with the links turned round: that would find all links twice.
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = links.select(F.inline(ways).alias("id", "other")).distinct().checkpoint()
     names = both.groupBy("id").agg(F.least("id", F.min("other")).alias("component")).checkpoint()
     while True:
         near = (both.join(names.toDF("other", "near"), "other").groupBy("id").agg(F.min("near").alias("near")))
