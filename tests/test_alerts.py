@@ -82,3 +82,16 @@ def test_sensor_stuck_at_one_value_gives_a_short_run(spark):
     rows = readings(spark, [(0, 1.0), (5, 2.0), *[(k, 2.0) for k in range(6, 500)], (7, 3.0), (8, 1.0), (9, 1.0)])
     assert max(len(r.rows) for r in rising_runs(rows).collect()) == 4
     assert collect(rising_alerts(rows)) == model_rising([tuple(r) for r in rows.collect()])
+
+
+def test_readings_that_keep_falling_are_not_gathered(spark):
+    rows = readings(spark, [(0, 5.0), (1, 4.0), *[(k, 4.0 - k) for k in range(2, 50)], (60, -9.0)])
+    for width in WIDTHS[:2]:
+        assert [len(r.rows) for r in rising_runs(rows, width=width).collect()] == [2, 1]
+    assert collect(rising_alerts(rows, width=7)) == model_rising([tuple(r) for r in rows.collect()])
+
+
+def test_time_of_equal_readings_counts_across_ranges(spark):
+    rows = readings(spark, [(0, 5.0), (4, 5.0), (30, 5.0), (5, 5.0), (6, 5.0), (7, 1.0), (8, 2.0), (9, 2.0), (3, 1.0)])
+    for width in (1, 2, 3, 5, WIDTH):
+        assert collect(rising_alerts(rows, width=width)) == [(0, "s", 0, 10)]

@@ -55,6 +55,13 @@ def test_previous_in_time_order(spark, rows, width):
     assert got == brute_previous(rows, lambda r: (r[2], r[0]), 2)
 
 
+@pytest.mark.parametrize("k", [1, 2])
+def test_rows_without_a_key_have_previous_rows_in_their_range_only(spark, k):
+    rows = [(0, None, 0, 1.0), (1, None, 0, None), (5, None, 0, 3.0), (2, "a", 0, None), (7, "a", 0, 4.0)]
+    got = {r["seq"]: r["prev"] for r in with_previous(frame(spark, rows), "id", ["seq"], "temp", k, width=2).collect()}
+    assert got == {0: [], 1: [1.0], 5: [], 2: [], 7: [None]}
+
+
 @pytest.mark.parametrize("width", WIDTHS)
 def test_running(spark, rows, width):
     aggs = [Running("n", "count"), Running("s", "sum", "temp"), Running("m", "max", "ts"),

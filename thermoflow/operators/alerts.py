rising_alert: sort readings once and gather only runs that can alert

Symptom: rising_alert spilled on large tables, and shuffled the readings five times.
Evidence: On 19.2 million readings (event log, 6 tasks in a 4.8 GB heap) one stage spilled 1663 MB of memory, 41 MB on disk. It held sorted readings beside a hash aggregate with almost one group per reading.
Fix: The sensor's reading before a range now joins the range as a row, so the next steps share one shuffle and one sort. Window functions find the clock of equal readings in place of the aggregate, readings that follow a fall without a rise are dropped, and runs are gathered in a stage of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1183 -> 763 s, shuffle 5.14 -> 2.82 GB, spill 0.25 -> 0.00 GB, read 0.57 -> 0.85 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 1007 -> 572 MB; at 6 GB of input CPU 5322 -> 3642 s, shuffle 31.29 -> 16.96 GB, spill 0.40 -> 0.00 GB, read 3.41 -> 5.11 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 1007 -> 538 MB; with hot keys, at 1 GB of input CPU 1161 -> 912 s, shuffle 5.07 -> 2.78 GB, spill 0.26 -> 0.00 GB, read 0.56 -> 0.84 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 1074 -> 572 MB.

@@ -6,13 +6,16 @@ The streaming forms, with state kept between micro-batches, are in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoflow.operators.ordered import (
+    BUCKET_COLS,
     WIDTH,
     Running,
+    seq_buckets,
     with_previous,
+    with_ranges,
     with_running,
 )
 
@@ -56,33 +59,33 @@ def rising_alerts(readings: DataFrame, interval: int = 10,
 
 def rising_runs(readings: DataFrame, initial_last: float = SMALLEST_POSITIVE_DOUBLE,
                 width: int = WIDTH) -> DataFrame:
-    """The rises and falls of each stretch up to a fall: id, run, rows.
+    """The rises and falls of each stretch up to a fall, if it has a rise: id, run, rows.
 
     Readings equal to the one before only move the clock. The largest time of
-    such readings passes to the next rise or fall as its ``clock``, so a sensor
-    that stays at one value, however long, adds nothing to the list.
+    such readings passes to the next rise or fall of the range as its ``clock``, or
+    to the range's last reading, which is then kept. So a sensor that stays at one
+    value adds at most one row per range to the list.
     """
-    base = readings.select("seq", "id", "ts", "temp")
+    base = with_ranges(readings.select("seq", "id", "ts", "temp"), seq_buckets("seq"), width)
     with_prev = with_previous(base, "id", ["seq"], "temp", 1, out="_prev", width=width)
     last = F.coalesce(F.try_element_at(F.col("_prev"), F.lit(1)), F.lit(initial_last))
-    flagged = (with_prev
-               .withColumn("rise", F.col("temp") > last)
-               .withColumn("fall", F.col("temp") < last)
-               .withColumn("_fall_n", F.col("fall").cast("int"))
-               .withColumn("_change_n", (F.col("rise") | F.col("fall")).cast("int"))
-               .drop("_prev"))
-    numbered = with_running(flagged, "id", ["seq"],
-                            [Running("_falls", "sum", "_fall_n", inclusive=False),
-                             Running("_changes", "sum", "_change_n", inclusive=False)],
-                            width=width)
-    # A change has the same number of changes before it as the equal readings it follows.
-    changed = F.col("_change_n") == 1
-    changes = (numbered
-               .groupBy("id", F.coalesce("_falls", F.lit(0)).alias("run"), F.coalesce("_changes", F.lit(0)).alias("_c"))
-               .agg(F.max(F.when(changed, F.col("seq"))).alias("seq"), F.max(F.when(changed, F.col("ts"))).alias("ts"),
-                    F.max("ts").alias("clock"), F.max("rise").alias("rise"), F.max("fall").alias("fall"))
-               .where(F.col("seq").isNotNull()))
-    return (changes.groupBy("id", "run")
+    flagged = with_prev.select(*base.columns, (F.col("temp") > last).alias("rise"), (F.col("temp") < last).alias("fall"))
+
+    in_range = Window.partitionBy("id", *BUCKET_COLS).orderBy("seq")
+    before = in_range.rowsBetween(Window.unboundedPreceding, -1)
+    change = F.col("rise") | F.col("fall")
+    # Of readings with as many changes before them, the last is a change; its clock is their largest time.
+    clocked = (flagged.withColumn("_changes", F.count(F.when(change, 1)).over(before))
+               .withColumn("clock", F.max(F.struct("_changes", "ts")).over(in_range)["ts"])
+               .withColumn("_fell", F.last(F.when(change, F.col("fall")), ignorenulls=True).over(before))
+               .withColumn("_ends", F.lead("seq").over(in_range).isNull()))
+    # After a fall nothing is pending until the next rise.
+    needed = clocked.where(F.col("rise") | ((F.col("fall") | F.col("_ends")) & ~F.coalesce("_fell", F.lit(False))))
+    numbered = with_running(needed.withColumn("_fall_n", F.col("fall").cast("int")), "id", ["seq"],
+                            [Running("_falls", "sum", "_fall_n", inclusive=False)], width=width)
+    # Dealt out first: lists gathered beside the sorted readings would fill the task and hardly get shorter.
+    return (numbered.withColumn("run", F.coalesce("_falls", F.lit(0)))
+            .select("id", "run", "seq", "ts", "clock", "rise", "fall").repartition("id", "run").groupBy("id", "run")
             .agg(F.sort_array(F.collect_list(F.struct("seq", "ts", "clock", "rise", "fall"))).alias("rows")))
 
 

@@ -32,7 +32,7 @@ WIDTH = 1_000_000
 #: Rows that a task gets on average where ``task_count`` sets the number of partitions.
 TASK_ROWS = 500_000
 
-# Range columns added by ``_with_ranges``.
+# Range columns added by ``with_ranges``.
 BUCKET_COLS = ("_b0", "_b1")
 
 BucketFn = Callable[[int], Sequence[Column]]
@@ -56,7 +56,14 @@ def time_then_seq_buckets(time_col: str, seq_col: str) -> BucketFn:
                           F.floor(F.col(seq_col) / width).cast("bigint")]
 
 
-def _with_ranges(df: DataFrame, bucket_fn: BucketFn, width: int) -> DataFrame:
+def with_ranges(df: DataFrame, bucket_fn: BucketFn, width: int = WIDTH) -> DataFrame:
+    """Add the range columns, unless ``df`` has them.
+
+    Scans of rows that have their ranges keep these columns, so that several scans
+    in the same order need one shuffle and one sort.
+    """
+    if set(BUCKET_COLS) <= set(df.columns):
+        return df
     b0, b1 = bucket_fn(width)
     return df.withColumn("_b0", b0).withColumn("_b1", b1)
 
@@ -72,8 +79,12 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str, k:
     """
     bucket_fn = bucket_fn or seq_buckets(order[0])
     given = df.columns
-    df = _with_ranges(df, bucket_fn, width)
+    df = with_ranges(df, bucket_fn, width)
     w = Window.partitionBy(key, *BUCKET_COLS).orderBy(*order)
+    if k == 1:
+        rows = _with_last_before(df, key, order, value)
+        prev = F.array_compact(F.array(F.lag(F.struct(F.col(value).alias("v"))).over(w)))
+        return rows.withColumn(out, F.transform(prev, lambda s: s["v"])).where("_own").select(*given, out)
 
     local = (df.withColumn("_rn", F.row_number().over(w))
                .withColumn("_bn", F.count(F.lit(1)).over(w.rowsBetween(_UNBOUNDED, _UNBOUNDED_AFTER))))
@@ -101,6 +112,20 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str, k:
     return joined.select(*given, prev.alias(out))
 
 
+def _with_last_before(df: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
+    """The rows, marked ``_own``, and for each range the ``value`` of the key's last row before it.
+
+    That row has no order value, so it sorts first in the range. The last row of a range
+    is found while the rows are read; only one per range and task is shuffled for it.
+    """
+    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    last = df.groupBy(key, *BUCKET_COLS).agg(F.struct(F.max_by(value, position).alias("v")).alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy(key).orderBy(*BUCKET_COLS))
+    carried = (last.where(F.col(key).isNotNull()).withColumn("_last", before).where("_last IS NOT NULL")
+               .select(key, *BUCKET_COLS, F.col("_last.v").alias(value), F.lit(False).alias("_own")))
+    return df.withColumn("_own", F.lit(True)).unionByName(carried, allowMissingColumns=True)
+
+
 @dataclass(frozen=True)
 class Running:
     """One running aggregate: ``kind`` is 'count', 'sum' or 'max' of ``value``
@@ -153,7 +178,7 @@ def with_running(df: DataFrame, key: str, order: Sequence[str], aggs: Sequence[R
     without the current row)."""
     bucket_fn = bucket_fn or seq_buckets(order[0])
     given = df.columns
-    df = _with_ranges(df, bucket_fn, width)
+    df = with_ranges(df, bucket_fn, width)
     w = Window.partitionBy(key, *BUCKET_COLS).orderBy(*order)
     out = df
     for r in aggs:
