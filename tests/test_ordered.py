@@ -8,7 +8,16 @@ import pytest
 
 from thermoflow.operators import ordered, windows
 from thermoflow.operators.changelog import count_avg_changelog
-from thermoflow.operators.ordered import WIDTH, Running, with_global_running, with_previous, with_running
+from thermoflow.operators.ordered import (
+    BUCKET_COLS,
+    WIDTH,
+    Running,
+    time_then_seq_buckets,
+    with_global_running,
+    with_previous,
+    with_ranges,
+    with_running,
+)
 
 WIDTHS = [WIDTH, 17, 3]
 
@@ -48,13 +57,24 @@ def test_previous_in_seq_order(spark, rows, width, k):
 
 @pytest.mark.parametrize("width", WIDTHS)
 def test_previous_in_time_order(spark, rows, width):
-    from thermoflow.operators.ordered import time_then_seq_buckets
     df = with_previous(frame(spark, rows), "id", ["ts", "seq"], "temp", 2,
                        bucket_fn=time_then_seq_buckets("ts", "seq"), width=width)
     got = {r["seq"]: r["prev"] for r in df.collect()}
     assert got == brute_previous(rows, lambda r: (r[2], r[0]), 2)
 
 
+def test_time_ranges_are_hours_unless_crowded(spark):
+    quiet = [(k, "quiet", k * 600, 1.0) for k in range(12)]
+    busy = [(100 + k, "busy", 3600 + k // 8, 1.0) for k in range(40)]
+    lost = [(200 + k, None, k, 1.0) for k in range(3)]
+    ranged = with_ranges(frame(spark, quiet + busy + lost), "id", time_then_seq_buckets("ts", "seq"), 6)
+    sizes = {}
+    for r in ranged.groupBy("id", *BUCKET_COLS).count().collect():
+        sizes.setdefault(r["id"], []).append(r["count"])
+    assert sizes["quiet"] == [6, 6] and sizes[None] == [3]
+    assert max(sizes["busy"]) <= 6 and sum(sizes["busy"]) == 40
+
+
 @pytest.mark.parametrize("k", [1, 2])
 def test_rows_without_a_key_have_previous_rows_in_their_range_only(spark, k):
     rows = [(0, None, 0, 1.0), (1, None, 0, None), (5, None, 0, 3.0), (2, "a", 0, None), (7, "a", 0, 4.0)]

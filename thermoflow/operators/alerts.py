@@ -66,7 +66,7 @@ def rising_runs(readings: DataFrame, initial_last: float = SMALLEST_POSITIVE_DOU
     to the range's last reading, which is then kept. So a sensor that stays at one
     value adds at most one row per range to the list.
     """
-    base = with_ranges(readings.select("seq", "id", "ts", "temp"), seq_buckets("seq"), width)
+    base = with_ranges(readings.select("seq", "id", "ts", "temp"), "id", seq_buckets("seq"), width)
     with_prev = with_previous(base, "id", ["seq"], "temp", 1, out="_prev", width=width)
     last = F.coalesce(F.try_element_at(F.col("_prev"), F.lit(1)), F.lit(initial_last))
     flagged = with_prev.select(*base.columns, (F.col("temp") > last).alias("rise"), (F.col("temp") < last).alias("fall"))

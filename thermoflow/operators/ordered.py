over_rows_avg: cut a sensor's readings by hour, not by second

Symptom: over_rows_avg shuffled nine times the size of its table, and spilled on large ones.
Evidence: Each second of a sensor was a range of its own. Few seconds have two readings, so the table of rows carried from range to range was as large as the readings, and was shuffled twice and joined.
Fix: A range is now an hour of a sensor. Only an hour with more rows than a range may hold is cut into seconds, so busy sensors stay spread over tasks. The list of such hours is broadcast; it has less than one row per million readings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 993 -> 496 s, shuffle 2.84 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.47 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 503 -> 472 MB; at 6 GB of input CPU 4470 -> 2125 s, shuffle 18.00 -> 5.58 GB, spill 0.10 -> 0.00 GB, read 1.70 -> 2.81 GB, longest task 33 -> 16 s, peak JVM execution memory of a task 772 -> 738 MB; with hot keys, at 1 GB of input CPU 802 -> 489 s, shuffle 2.57 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.46 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 470 -> 474 MB.

@@ -32,10 +32,14 @@ WIDTH = 1_000_000
 #: Rows that a task gets on average where ``task_count`` sets the number of partitions.
 TASK_ROWS = 500_000
 
+#: Seconds in a range of time.
+HOUR = 3600
+
 # Range columns added by ``with_ranges``.
 BUCKET_COLS = ("_b0", "_b1")
 
-BucketFn = Callable[[int], Sequence[Column]]
+#: Adds the range columns, given the rows, their key and the width.
+BucketFn = Callable[[DataFrame, str, int], DataFrame]
 
 
 def task_count(rows: DataFrame) -> int:
@@ -45,27 +49,33 @@ def task_count(rows: DataFrame) -> int:
 
 def seq_buckets(order_col: str) -> BucketFn:
     """Ranges along one integer order column: ``order div width``."""
-    return lambda width: [F.floor(F.col(order_col) / width).cast("bigint"), F.lit(0).cast("bigint")]
+    return lambda df, key, width: df.withColumns({
+        "_b0": F.floor(F.col(order_col) / width).cast("bigint"), "_b1": F.lit(0).cast("bigint")})
 
 
 def time_then_seq_buckets(time_col: str, seq_col: str) -> BucketFn:
-    """Ranges for (time, seq) order: one per time value, cut further by seq.
-    Monotone in (time, seq), and each holds at most ``width`` rows when seq is
-    unique."""
-    return lambda width: [F.col(time_col).cast("bigint"),
-                          F.floor(F.col(seq_col) / width).cast("bigint")]
-
-
-def with_ranges(df: DataFrame, bucket_fn: BucketFn, width: int = WIDTH) -> DataFrame:
+    """Ranges for (time, seq) order: an hour of a key, or one per second, cut further
+    by seq, where the hour has more than ``width`` rows. Monotone in (time, seq), and
+    each holds at most ``width`` rows when seq is unique."""
+    def ranges(df: DataFrame, key: str, width: int) -> DataFrame:
+        timed = df.withColumn("_hour", F.floor(F.col(time_col) / HOUR) * HOUR)
+        # Of n rows, fewer than n / width hours are crowded: few enough to send to every task.
+        crowded = (timed.groupBy(key, "_hour").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > width)
+                   .select(key, "_hour", F.lit(True).alias("_crowded")))
+        marked = timed.join(F.broadcast(crowded), [key, "_hour"], "left")
+        return marked.select(
+            *df.columns, F.when(F.col("_crowded"), F.col(time_col)).otherwise(F.col("_hour")).cast("bigint").alias("_b0"),
+            F.when(F.col("_crowded"), F.floor(F.col(seq_col) / width)).otherwise(F.lit(0)).cast("bigint").alias("_b1"))
+    return ranges
+
+
+def with_ranges(df: DataFrame, key: str, bucket_fn: BucketFn, width: int = WIDTH) -> DataFrame:
     """Add the range columns, unless ``df`` has them.
 
     Scans of rows that have their ranges keep these columns, so that several scans
     in the same order need one shuffle and one sort.
     """
-    if set(BUCKET_COLS) <= set(df.columns):
-        return df
-    b0, b1 = bucket_fn(width)
-    return df.withColumn("_b0", b0).withColumn("_b1", b1)
+    return df if set(BUCKET_COLS) <= set(df.columns) else bucket_fn(df, key, width)
 
 
 def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str, k: int,
@@ -79,7 +89,7 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str, k:
     """
     bucket_fn = bucket_fn or seq_buckets(order[0])
     given = df.columns
-    df = with_ranges(df, bucket_fn, width)
+    df = with_ranges(df, key, bucket_fn, width)
     w = Window.partitionBy(key, *BUCKET_COLS).orderBy(*order)
     if k == 1:
         rows = _with_last_before(df, key, order, value)
@@ -178,7 +188,7 @@ def with_running(df: DataFrame, key: str, order: Sequence[str], aggs: Sequence[R
     without the current row)."""
     bucket_fn = bucket_fn or seq_buckets(order[0])
     given = df.columns
-    df = with_ranges(df, bucket_fn, width)
+    df = with_ranges(df, key, bucket_fn, width)
     w = Window.partitionBy(key, *BUCKET_COLS).orderBy(*order)
     out = df
     for r in aggs:
