high_temp_episodes: group readings once, without those that end no episode

Symptom: high_temp_episodes shuffled sixteen times the size of its table.
Evidence: Ranges of a second made the table of carried totals as large as the readings. After the scan, nearly all readings were shuffled twice more, to group them by second and then by episode, though most are low ones that belong to no episode.
Fix: On top of ranges of an hour, low readings right after another low one are dropped, and the scan also numbers the readings. The first of an episode is found by that number, so one grouping is enough.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 820 -> 270 s, shuffle 4.87 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.75 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 671 -> 543 MB; at 6 GB of input CPU 4161 -> 1160 s, shuffle 31.27 -> 6.18 GB, spill 0.03 -> 0.00 GB, read 3.41 -> 4.52 GB, longest task 33 -> 13 s, peak JVM execution memory of a task 705 -> 478 MB; with hot keys, at 1 GB of input CPU 806 -> 307 s, shuffle 4.63 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.74 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 671 -> 556 MB.

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermoflow.operators.ordered import WIDTH, Running, task_count, time_then_seq_buckets, with_running
+from thermoflow.operators.ordered import (
+    BUCKET_COLS,
+    WIDTH,
+    Running,
+    task_count,
+    time_then_seq_buckets,
+    with_ranges,
+    with_running,
+)
 
 DAY = 86_400
 
@@ -17,20 +25,22 @@ def high_episodes(readings: DataFrame, threshold: float = 30.0, width: int = WID
     ``ended_at`` is the time of the reading that ended the run, null if there is
     none. The readings of a run and the one that ends it have the same number of
     lower readings before them, so grouping by that number needs no list of rows.
+    A low reading right after another ends nothing and is dropped before that.
     """
-    marked = readings.select("seq", "id", "ts", "temp", (F.col("temp") <= threshold).cast("int").alias("low"))
-    runs = with_running(marked, "id", ["ts", "seq"], [Running("run", "sum", "low", inclusive=False)],
-                        bucket_fn=time_then_seq_buckets("ts", "seq"), width=width)
-    per_second = (runs.withColumn("run", F.coalesce("run", F.lit(0))).groupBy("id", "run", "low", "ts")
-                  .agg(F.min("seq").alias("seq"), F.count(F.lit(1)).alias("n"), F.max("temp").alias("temp")))
+    marked = with_ranges(readings.select("seq", "id", "ts", "temp", (F.col("temp") <= threshold).cast("int").alias("low")),
+                         "id", time_then_seq_buckets("ts", "seq"), width)
+    in_range = Window.partitionBy("id", *BUCKET_COLS).orderBy("ts", "seq")
+    after_low = F.coalesce(F.lag("low").over(in_range) == 1, F.lit(False))
+    runs = with_running(marked.withColumn("after_low", after_low), "id", ["ts", "seq"],
+                        [Running("run", "sum", "low", inclusive=False), Running("n", "count")], width=width)
     high = F.col("low") == 0
-    episodes = per_second.groupBy("id", "run").agg(
-        F.min_by("seq", F.when(high, F.col("ts"))).alias("first_seq"),
+    episodes = (runs.where(high | ~F.col("after_low")).groupBy("id", F.coalesce("run", F.lit(0)).alias("run")).agg(
+        F.min_by("seq", F.when(high, F.col("n"))).alias("first_seq"),
         F.min(F.when(high, F.col("ts"))).alias("started_at"),
         F.max(F.when(~high, F.col("ts"))).alias("ended_at"),
-        F.sum(F.when(high, F.col("n"))).alias("cnt"),
-        F.max(F.when(high, F.col("temp"))).alias("max_temp"))
-    return (episodes.where(F.col("cnt").isNotNull())
+        F.count_if(high).alias("cnt"),
+        F.max(F.when(high, F.col("temp"))).alias("max_temp")))
+    return (episodes.where("cnt > 0")
             .select("first_seq", "id", "started_at", "ended_at", "cnt", "max_temp"))
 
 
